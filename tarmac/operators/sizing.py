@@ -1,0 +1,31 @@
+"""Size checks before broadcasting a join side.
+
+A broadcast copies one side of a join to every executor.  That is the
+cheapest plan for a lookup table such as the climate normals, and the most
+dangerous one for anything that grows with the data.  ``bounded_broadcast``
+counts the candidate side (stopping one row past the bound) and hints a
+broadcast only when it fits; otherwise the side is returned unhinted and
+Spark's adaptive execution picks a shuffle join at run time.
+"""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+log = logging.getLogger(__name__)
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most one row past."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int, what: str = "lookup") -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
+    if row_count_at_most(df, max_rows):
+        return F.broadcast(df)
+    log.warning("%s exceeds %d rows; leaving the join strategy to Spark", what, max_rows)
+    return df
