@@ -146,3 +146,32 @@ def publish_delay_reports(
     for name, df in reports.published_reports(cube, airports).items():
         sinks.publish_table(df, name, f"{out_dir}/{name}")
     return reports.delay_reports_long(cube)
+
+
+# ------------------------------------------------------------------ scoring
+
+
+def store_scores(spark: SparkSession, scored: DataFrame, out_dir: str) -> None:
+    """Store scored rows once, then the shapes callers read from them.
+
+    ``scored`` has the input columns, ``label``, ``model`` and ``prediction``.
+    Written once partitioned by model; (prediction, label) pairs, features
+    with prediction as one table per model, and bare predictions of the
+    logistic and forest models are then cut from the stored copy.
+    """
+    all_path = f"{out_dir}/all"
+    sinks.write_parquet(scored, all_path, partition_by=["model"])
+    stored = spark.read.parquet(all_path)
+    sinks.write_parquet(
+        stored.select("row_id", "model", "prediction", "label"),
+        f"{out_dir}/pairs",
+        partition_by=["model"],
+    )
+    feature_cols = [c for c in stored.columns if c not in ("model", "label", "complete")]
+    for name in ("logistic_regression", "linear_svm", "random_forest"):
+        one = stored.where(F.col("model") == name)
+        sinks.publish_table(
+            one.select(*feature_cols), f"scored_{name}", f"{out_dir}/tables/scored_{name}"
+        )
+        if name != "linear_svm":
+            sinks.write_parquet(one.select("row_id", "prediction"), f"{out_dir}/predictions/{name}")

@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.storagelevel import StorageLevel
+
 from tarmac import STUDY_AIRPORTS, WIDE_AIRPORTS
-from tarmac.operators import clean, features, profile, reports
-from tarmac.plans import jobs, pipeline
+from tarmac.operators import clean, features, forecast, models, profile, reports, scoring
+from tarmac.plans import jobs, pipeline, regression, training
 from tarmac.session import output_dir
 from tarmac.sources import sinks, tables
+from tarmac.sources.schemas import SCORING_VALUES
 
 # ------------------------------------------------------------------ sources
 
@@ -33,8 +36,6 @@ def read_scoring_input(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tarmac.operators import forecast
-
     return forecast.validate_requests(
         tables.read_delay_requests(spark, tables_dir),
         tables.read_climate_normals(spark, tables_dir),
@@ -236,3 +237,198 @@ def profile_max_length(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.profile_distinct_approx(tables.read_flight_records(spark, tables_dir))
+
+
+# ------------------------------------------------------------------- models
+
+
+def _model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return training.stored_model_rows(spark, tables_dir, output_dir(spark, tables_dir, "model_rows"))
+
+
+def _fit_and_predict(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    rows = _model_rows(spark, tables_dir)
+    model = models.fit(name, models.train_rows(rows))
+    if name in models.SAVED_MODELS:
+        path = training.model_path(output_dir(spark, tables_dir, "single_models"), name)
+        training.save_model(model, path)
+    return models.score(model, models.test_rows(rows)).select(
+        "flight_date", "airport", "label", "prediction"
+    )
+
+
+def analyze_and_train(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return training.analyze_and_train(
+        spark, tables_dir, training.analysis_dir(spark, tables_dir)
+    ).orderBy("model")
+
+
+def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _model_rows(spark, tables_dir)
+
+
+def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.standardize(_model_rows(spark, tables_dir))
+
+
+def logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _fit_and_predict(spark, tables_dir, models.LOGISTIC)
+
+
+def linear_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _fit_and_predict(spark, tables_dir, models.SVM)
+
+
+def decision_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _fit_and_predict(spark, tables_dir, models.TREE)
+
+
+def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _fit_and_predict(spark, tables_dir, models.FOREST)
+
+
+def logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = _model_rows(spark, tables_dir)
+    model = models.fit(models.LOGISTIC, models.train_rows(rows))
+    return spark.createDataFrame(
+        models.coefficients(model), "position int, feature string, coefficient double"
+    )
+
+
+def rule_confusion_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    test = models.test_rows(_model_rows(spark, tables_dir))
+    return models.confusion_metrics(models.rule_predictions(test))
+
+
+def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = _model_rows(spark, tables_dir)
+    train = models.train_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    test = models.test_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    fitted = training.fit_models(train)
+    out = output_dir(spark, tables_dir, "compare_models")
+    sinks.write_parquet(models.compare(training.test_predictions(fitted, test)), out)
+    train.unpersist()
+    test.unpersist()
+    return spark.read.parquet(out).orderBy("model")
+
+
+def _variant_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    features_dir = output_dir(spark, tables_dir, "model_rows", "features")
+    jobs.store_features(spark, tables_dir, features_dir)
+    rows = models.variant_rows(jobs.read_features(spark, features_dir))
+    model = models.fit(models.LOGISTIC, models.train_rows(rows), models.VARIANT_FEATURES)
+    return models.score(model, models.test_rows(rows)).select(
+        "flight_date", "airport", "label", "prediction"
+    )
+
+
+def logistic_regression_20min(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _variant_predictions(spark, tables_dir)
+
+
+def analyze_logistic_20min(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.confusion_metrics(_variant_predictions(spark, tables_dir)).drop("total")
+
+
+def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = _model_rows(spark, tables_dir)
+    train = models.train_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    test = models.test_rows(rows)
+    out = output_dir(spark, tables_dir, "roundtrip")
+    frames = []
+    for name in models.SAVED_MODELS:
+        model = models.fit(name, train)
+        path = training.model_path(out, name)
+        training.save_model(model, path)
+        loaded = training.load_model(path)
+        both = models.score(loaded, models.score(model, test, out="before"), out="after")
+        frames.append(
+            both.agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.count(F.when(~F.col("before").eqNullSafe(F.col("after")), F.lit(1))).alias(
+                    "mismatches"
+                ),
+            ).select(F.lit(name).alias("model"), "rows", "mismatches")
+        )
+    result = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    sinks.write_parquet(result, f"{out}/check")
+    train.unpersist()
+    return spark.read.parquet(f"{out}/check").orderBy("model")
+
+
+# ---------------------------------------------------------- scoring, forecasts
+
+
+def score_saved_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    saved = training.saved_models(spark, tables_dir)
+    rows = tables.scoring_input(tables.read_scoring_rows(spark, tables_dir))
+    out = output_dir(spark, tables_dir, "scored_rows")
+    jobs.store_scores(spark, scoring.score_rows_wide(saved, rows), out)
+    return spark.read.parquet(f"{out}/pairs").select("row_id", "model", "label", "prediction")
+
+
+PROBES = (
+    (10.0, 10.0, 10.4, 0.0, 0.0, 74.0, 62.0, 1023.0),
+    (20.0, 20.0, 12.2, 10.0, 0.0, 40.0, 30.0, 500.0),
+)
+
+
+def score_what_if(spark: SparkSession, tables_dir: str, probes=PROBES) -> DataFrame:
+    saved = training.saved_models(spark, tables_dir, (models.LOGISTIC, models.SVM))
+    rows = spark.createDataFrame(
+        [(i + 1, *p) for i, p in enumerate(probes)],
+        "probe_no int, " + ", ".join(f"{c} double" for c in SCORING_VALUES),
+    ).withColumnRenamed("probe_no", "row_id")
+    return scoring.score_rows(saved, rows).withColumnRenamed("row_id", "probe_no")
+
+
+def parse_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.parse_forecast(tables.read_forecast_periods(spark, tables_dir))
+
+
+def match_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.match_forecast(
+        tables.read_delay_requests(spark, tables_dir),
+        forecast.parse_forecast(tables.read_forecast_periods(spark, tables_dir)),
+    )
+
+
+def forecast_precipitation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.forecast_precipitation(
+        match_forecast(spark, tables_dir), tables.read_climate_normals(spark, tables_dir)
+    ).select("request_id", "airport", "flight_date", "short_forecast", "precip", "snow")
+
+
+def forecast_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _request_rows(spark, tables_dir)
+
+
+def _request_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.scoring_rows_for_requests(
+        tables.read_delay_requests(spark, tables_dir),
+        tables.read_forecast_periods(spark, tables_dir),
+        tables.read_climate_normals(spark, tables_dir),
+    )
+
+
+def delay_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    saved = training.saved_models(spark, tables_dir, (models.LOGISTIC,))
+    return scoring.request_verdicts(saved, _request_rows(spark, tables_dir)).select(
+        "request_id", "prediction", "verdict"
+    )
+
+
+def predict_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    saved = training.saved_models(spark, tables_dir)
+    verdicts = scoring.request_verdicts(saved, _request_rows(spark, tables_dir))
+    location = output_dir(spark, tables_dir, "tables", "request_predictions")
+    sinks.publish_table(verdicts, "request_predictions", location, partition_by=["model"])
+    return spark.table("request_predictions").select(
+        "request_id", "model", "prediction", "verdict"
+    )
+
+
+def delay_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return regression.delay_regression(
+        spark, tables_dir, output_dir(spark, tables_dir, "delay_regression")
+    )
