@@ -188,18 +188,26 @@ def profile_distinct(records: DataFrame) -> DataFrame:
 def profile_distinct_approx(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct counts in one pass; relative error about ``rsd``.
 
-    Each partition builds a small sketch per column and only the sketches are
-    merged, so the cost does not grow with the number of distinct values.
+    Rows are unpivoted into (column, value) pairs and each column gets one
+    sketch, built per partition and merged -- the values themselves are never
+    shuffled, so the cost does not grow with the number of distinct values.
+    One sketch per group keeps the aggregation buffer small enough for
+    generated code, which a single row of thirteen sketches is not.
     """
-    complete = all_not_null(FLIGHT_COLUMNS)
-    aggs = []
-    for c, t in FLIGHT_PROFILE:
-        v = F.col(c) if _is_text(t) else F.when(complete, F.col(c))
-        aggs.append(
-            F.approx_count_distinct(v, rsd).cast("double").alias(f"{c}__n_distinct_approx")
+    spark = records.sparkSession
+    pairs = _value_pairs(records, FLIGHT_PROFILE, all_not_null(FLIGHT_COLUMNS))
+    number = F.when(F.col("num") == 0.0, F.lit(0.0)).otherwise(F.col("num"))
+    sketches = pairs.groupBy("column_name").agg(
+        (F.approx_count_distinct(number, rsd) + F.approx_count_distinct("txt", rsd)).alias("n")
+    )
+    return (
+        _column_list(spark, FLIGHT_PROFILE)
+        .join(F.broadcast(sketches), "column_name", "left")
+        .orderBy("_pos")
+        .select(
+            "column_name",
+            F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("n_distinct_approx"),
         )
-    return _unpivot_one_row(
-        records.agg(*aggs), [c for c, _ in FLIGHT_PROFILE], ["n_distinct_approx"]
     )
 
 

@@ -19,6 +19,7 @@ from tarmac.plans import jobs, pipeline, regression, training
 from tarmac.session import output_dir
 from tarmac.sources import sinks, tables
 from tarmac.sources.schemas import SCORING_VALUES
+from tarmac.streaming import jobs as streams
 
 # ------------------------------------------------------------------ sources
 
@@ -432,3 +433,62 @@ def delay_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regression.delay_regression(
         spark, tables_dir, output_dir(spark, tables_dir, "delay_regression")
     )
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_dirs(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    base = output_dir(spark, tables_dir, "streams", name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def _landed(spark: SparkSession, tables_dir: str, what: str, land) -> str:
+    """Landing folder of the stored table ``what``, written once.
+
+    Later runs find it complete and leave it alone, so a stream restarted
+    over it sees no new files and its output stays as it was.
+    """
+    path = output_dir(spark, tables_dir, "streams", "landing", what)
+    if not sinks.is_complete(spark, path):
+        land(spark, tables_dir, path)
+    return path
+
+
+def stream_clean_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landing = _landed(spark, tables_dir, "flights", streams.land_flights)
+    out, ckpt = _stream_dirs(spark, tables_dir, "clean_flights")
+    streams.stream_clean_flights(spark, landing, out, ckpt, max_files=12)
+    return spark.read.parquet(out)
+
+
+def stream_airport_delay_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landing = _landed(spark, tables_dir, "flights", streams.land_flights)
+    out, ckpt = _stream_dirs(spark, tables_dir, "airport_delay_pct")
+    streams.stream_airport_delay_pct(
+        spark,
+        landing,
+        tables.read_weather_daily(spark, tables_dir),
+        tables.read_climate_normals(spark, tables_dir),
+        out,
+        ckpt,
+        max_files=12,
+    )
+    return spark.read.parquet(out).select("airport", "flights", "delayed", "delay_pct")
+
+
+def stream_request_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landing = _landed(spark, tables_dir, "requests", streams.land_requests)
+    model = training.saved_models(spark, tables_dir, (models.LOGISTIC,))[models.LOGISTIC]
+    out, ckpt = _stream_dirs(spark, tables_dir, "request_verdicts")
+    streams.stream_request_verdicts(
+        spark,
+        landing,
+        tables.read_forecast_periods(spark, tables_dir),
+        tables.read_climate_normals(spark, tables_dir),
+        model,
+        out,
+        ckpt,
+        max_files=5,
+    )
+    return spark.read.parquet(out)

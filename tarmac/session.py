@@ -53,8 +53,10 @@ def shared_folder(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     """Folder for one job's output over the tables in ``tables_dir``.
 
-    Outputs of different input folders never collide: each gets a subfolder
-    named by a digest of the input path.
+    Outputs are grouped by Spark application, then by input folder (a digest
+    of its path), so runs and inputs never collide.  Jobs that must resume
+    across applications, such as streams, take explicit paths instead.
     """
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return os.path.join(shared_folder(spark), "tarmac", tag, *parts)
+    app = spark.sparkContext.applicationId
+    return os.path.join(shared_folder(spark), "tarmac", app, tag, *parts)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -35,3 +36,12 @@ def publish_table(
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a job's output at ``path`` was committed (its _SUCCESS marker exists)."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS").schema
+    except AnalysisException:
+        return False
+    return True
