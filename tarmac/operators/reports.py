@@ -17,21 +17,6 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import airport_code, distance_bucket, percent
 
-MONTH_NAMES = (
-    "January",
-    "February",
-    "March",
-    "April",
-    "May",
-    "June",
-    "July",
-    "August",
-    "September",
-    "October",
-    "November",
-    "December",
-)
-
 
 def _counts() -> list[Column]:
     return [
@@ -242,3 +227,28 @@ def published_reports(cube: DataFrame, airports) -> dict[str, DataFrame]:
             .orderBy(F.desc("delayed"), "month")
         )
     return tables
+
+
+# -------------------------------------------------------- weather condition
+
+
+def weather_condition() -> Column:
+    """'snow' on days with snowfall, else 'rain' with precipitation, else 'dry'."""
+    return (
+        F.when(F.col("snow") > 0, F.lit("snow"))
+        .when(F.col("precip") > 0, F.lit("rain"))
+        .otherwise(F.lit("dry"))
+    )
+
+
+def weather_condition_delay_pct(features: DataFrame) -> DataFrame:
+    """Flights, delayed and percent delayed per airport and day's condition.
+
+    Both years pooled; ordered by airport, then percent delayed, highest first.
+    """
+    return (
+        features.groupBy("airport", weather_condition().alias("condition"))
+        .agg(*_counts())
+        .withColumn("delay_pct", _pct())
+        .orderBy("airport", F.desc("delay_pct"), "condition")
+    )

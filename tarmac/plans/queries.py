@@ -196,6 +196,10 @@ def distance_delay_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def weather_condition_delay_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.weather_condition_delay_pct(pipeline.flight_weather_features(spark, tables_dir))
+
+
 def publish_delay_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.publish_delay_reports(
         spark, pipeline.flight_weather_features(spark, tables_dir),
