@@ -62,9 +62,21 @@ def with_reject_reason(records: DataFrame, airports: Sequence[str] = STUDY_AIRPO
     return records.withColumn("reason", reject_reason(airports))
 
 
+def keep_rule(airports: Sequence[str] = STUDY_AIRPORTS) -> Column:
+    """True exactly when :func:`reject_reason` is NULL.
+
+    Written as a plain conjunction so the NULL tests and the cancelled test
+    reach the Parquet reader as pushed filters.
+    """
+    cond = F.lit(True)
+    for c in FLIGHT_COLUMNS:
+        cond = cond & F.col(c).isNotNull()
+    return cond & _flight_date().isNotNull() & (F.col("cancelled") != 1.0) & _serves(airports)
+
+
 def kept_flights(records: DataFrame, airports: Sequence[str] = STUDY_AIRPORTS) -> DataFrame:
     """Raw rows that pass every cleaning rule, unchanged."""
-    return records.where(reject_reason(airports).isNull())
+    return records.where(keep_rule(airports))
 
 
 def clean_flights(records: DataFrame, airports: Sequence[str] = STUDY_AIRPORTS) -> DataFrame:

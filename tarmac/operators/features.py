@@ -6,13 +6,14 @@ its date.  The join keys are typed (airport code, date), so padding and date
 formats no longer matter, and duplicate weather rows multiply flights exactly
 as an inner join should.
 
-The weather side holds one row per airport and day (a few hundred thousand
-rows even for every US airport over a decade), while the flight side grows
-without bound.  The plan filters both sides to the study airports before the
-join and leaves the strategy to Spark: a broadcast hash join while the
-weather side is small, a sort-merge join with adaptive skew splitting when it
-is not.  The join key is (airport, date), so even the busiest airport spreads
-over hundreds of keys.
+The weather side holds about one row per airport and day (a few hundred
+thousand rows even for every US airport over a decade), while the flight
+side grows without bound.  Both sides are filtered to the study airports
+before the join; the weather side is then counted and broadcast when it is
+within its bound, so the flights stream through a hash join with no shuffle
+at all -- a hot airport cannot skew a join that does not shuffle.  Above the
+bound the choice falls back to Spark (a sort-merge join keyed by airport and
+date, with adaptive skew splitting).
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import STUDY_AIRPORTS, TEST_YEAR, TRAIN_YEAR
+from tarmac.operators.sizing import bounded_broadcast
 from tarmac.functions.columns import (
     distance_bucket,
     model_label,
@@ -31,6 +33,10 @@ from tarmac.functions.columns import (
     variant_label,
 )
 
+# Weather holds at most one row per station and day (plus re-reports): even
+# every US airport over a decade stays well under this bound.
+WEATHER_MAX_ROWS = 5_000_000
+
 FEATURE_COLUMNS = (
     "flight_date",
     "airport",
@@ -61,8 +67,12 @@ def flight_weather_features(
         "arr_delay",
         "distance",
     )
-    weather = clean_weather.where(F.col("airport").isin(codes))
-    joined = flights.join(weather.withColumnRenamed("obs_date", "flight_date"), ["airport", "flight_date"])
+    weather = bounded_broadcast(
+        clean_weather.where(F.col("airport").isin(codes)).withColumnRenamed("obs_date", "flight_date"),
+        WEATHER_MAX_ROWS,
+        "weather rows",
+    )
+    joined = flights.join(weather, ["airport", "flight_date"])
     return joined.select(
         "flight_date",
         "airport",
@@ -93,11 +103,13 @@ def weather_join_coverage(
     flights = clean_flights.where(F.col("origin").isin(codes)).select(
         F.col("origin").alias("airport"), "flight_date"
     )
-    days = (
+    days = bounded_broadcast(
         clean_weather.where(F.col("airport").isin(codes))
         .select("airport", F.col("obs_date").alias("flight_date"))
         .distinct()
-        .withColumn("has_weather", F.lit(1))
+        .withColumn("has_weather", F.lit(1)),
+        WEATHER_MAX_ROWS,
+        "weather days",
     )
     return (
         flights.join(days, ["airport", "flight_date"], "left")

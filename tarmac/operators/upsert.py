@@ -74,10 +74,11 @@ def merge_flights(
 ) -> None:
     """Merge newly arrived raw records into the cleaned flight table.
 
-    Only the (year, month) partitions the new rows touch are rewritten.  The
-    merged rows are checkpointed to the shared checkpoint folder before the
-    write, so the write never reads the files it replaces and a lost
-    executor recomputes from the checkpoint rather than from the old table.
+    Only the (year, month) partitions the new rows touch are rewritten.  When
+    the table already exists, the merged rows are checkpointed to the shared
+    checkpoint folder before the write, so the write never reads the files it
+    replaces and a lost executor recomputes from the checkpoint rather than
+    from the old table.  The first load reads no table and writes directly.
     """
     incoming = keyed_flights(records, airports)
     if table_exists(spark, table_path):
@@ -90,10 +91,12 @@ def merge_flights(
             "touched months",
         )
         current = spark.read.parquet(table_path).join(months, list(PARTITIONS), "left_semi")
-        rows = current.select(*OUTPUT).unionByName(incoming)
+        # Checkpointed so the write below never reads the files it replaces.
+        merged = latest_per_flight(current.select(*OUTPUT).unionByName(incoming)).checkpoint(
+            eager=True
+        )
     else:
-        rows = incoming
-    merged = latest_per_flight(rows).checkpoint(eager=True)
+        merged = latest_per_flight(incoming)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

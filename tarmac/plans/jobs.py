@@ -67,14 +67,23 @@ def clean_flights_job(
     Rejected rows keep every raw column and gain their ``reason``; the
     quarantine is partitioned by reason.
     """
+    write_clean_flights(spark, tables_dir, f"{out_dir}/flights", airports)
+    quarantine_flights(spark, tables_dir, f"{out_dir}/rejects", airports)
+
+
+def write_clean_flights(
+    spark: SparkSession, tables_dir: str, path: str, airports: Sequence[str] = STUDY_AIRPORTS
+) -> None:
+    """Write the cleaned flights to ``path``, replacing earlier output."""
     records = tables.read_flight_records(spark, tables_dir)
-    sinks.write_parquet(clean.clean_flights(records, airports), f"{out_dir}/flights")
-    quarantine_flights(records, f"{out_dir}/rejects", airports)
+    sinks.write_parquet(clean.clean_flights(records, airports), path)
 
 
 def quarantine_flights(
-    records: DataFrame, path: str, airports: Sequence[str] = STUDY_AIRPORTS
+    spark: SparkSession, tables_dir: str, path: str, airports: Sequence[str] = STUDY_AIRPORTS
 ) -> None:
+    """Write every rejected raw row with its reason to ``path``, by reason."""
+    records = tables.read_flight_records(spark, tables_dir)
     rejected = clean.with_reject_reason(records, airports).where(F.col("reason").isNotNull())
     sinks.write_parquet(rejected, path, partition_by=["reason"])
 

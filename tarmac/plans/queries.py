@@ -55,16 +55,16 @@ def filter_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = output_dir(spark, tables_dir, "clean_flights")
-    jobs.clean_flights_job(spark, tables_dir, out)
-    return spark.read.parquet(f"{out}/flights")
+    out = output_dir(spark, tables_dir, "clean_flights", "flights")
+    jobs.write_clean_flights(spark, tables_dir, out)
+    return spark.read.parquet(out)
 
 
 def flight_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = output_dir(spark, tables_dir, "clean_flights")
-    jobs.clean_flights_job(spark, tables_dir, out)
+    out = output_dir(spark, tables_dir, "clean_flights", "rejects")
+    jobs.quarantine_flights(spark, tables_dir, out)
     return (
-        spark.read.parquet(f"{out}/rejects")
+        spark.read.parquet(out)
         .groupBy("source_file", "reason")
         .agg(F.count(F.lit(1)).alias("rows"))
     )

@@ -35,6 +35,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac import STUDY_AIRPORTS
 from tarmac.functions.columns import percent, report_label
 from tarmac.operators import clean, forecast, scoring
+from tarmac.operators.features import WEATHER_MAX_ROWS
+from tarmac.operators.sizing import bounded_broadcast
 from tarmac.sources import schemas, sinks, tables
 
 
@@ -112,10 +114,12 @@ def stream_airport_delay_pct(
         .where(F.col("origin").isin(codes))
         .select(F.col("origin").alias("airport"), "flight_date", "dep_delay")
     )
-    days = (
+    days = bounded_broadcast(
         clean.clean_weather(weather, normals)
         .where(F.col("airport").isin(codes))
-        .select("airport", F.col("obs_date").alias("flight_date"))
+        .select("airport", F.col("obs_date").alias("flight_date")),
+        WEATHER_MAX_ROWS,
+        "weather rows",
     )
     totals = (
         flights.join(days, ["airport", "flight_date"])

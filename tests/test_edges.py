@@ -218,3 +218,19 @@ def test_reports_order_and_ties(spark):
     assert got == [("DFW", 100.0), ("JFK", 50.0), ("SFO", 50.0)]
     assert [r["delayed"] for r in reports.month_delayed(df).collect()] == [1, 1, 1]
     assert reports.distance_delayed(df.where("label = 0")).count() == 0
+
+
+def test_sql_over_feature_views(spark, sf_small):
+    from tarmac.operators import reports as r
+    from tarmac.plans import pipeline
+    from tarmac.plans.views import sql_report
+
+    feats = pipeline.flight_weather_features(spark, sf_small)
+    got = sql_report(
+        spark,
+        feats,
+        "SELECT airport, 100.0 * sum(label) / count(*) AS delay_pct FROM delay_features "
+        "GROUP BY airport ORDER BY delay_pct DESC, airport",
+    ).collect()
+    want = r.airport_delay_pct(feats).collect()
+    assert [(a, round(float(p), 9)) for a, p in got] == [(a, round(p, 9)) for a, p in want]
