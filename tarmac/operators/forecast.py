@@ -9,9 +9,11 @@ snow takes the airport's monthly normal instead.
 
 Forecasts hold a dozen periods per ZIP code, so the per-ZIP and per-day
 lookups built here are bounded by the number of ZIP codes, not by the
-number of requests.  The requests side is never collected or grouped as a
-whole; it meets the lookups in joins that adaptive execution can split
-when one ZIP code or airport is hot.
+number of requests.  They are counted and broadcast within that bound, so
+the requests -- the side that grows -- pass through hash joins without
+being shuffled, and a ZIP code or airport that holds a third of all
+requests makes no task heavier than any other.  Only the removal of
+repeated deliveries shuffles requests, by their unique id.
 """
 
 from __future__ import annotations
@@ -83,13 +85,13 @@ def parse_forecast(periods: DataFrame) -> DataFrame:
     )
 
 
-def _period(prefix: str) -> Column:
-    return F.struct(
-        F.col("period_no").alias("period_no"),
-        F.col("wind").alias("wind"),
-        F.col("temperature").alias("temperature"),
-        F.col("short_forecast").alias("short_forecast"),
-    ).alias(prefix)
+# Forecast lookups hold a dozen periods per ZIP code; there are about 42,000
+# US ZIP codes, so even a snapshot for every one stays under this bound.
+FORECAST_MAX_ROWS = 5_000_000
+
+
+def _period() -> Column:
+    return F.struct("period_no", "wind", "temperature", "short_forecast")
 
 
 def match_forecast(requests: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -98,11 +100,19 @@ def match_forecast(requests: DataFrame, parsed: DataFrame) -> DataFrame:
     First period on the flight date for the ZIP code, else the ZIP code's
     last period (``forecast_matched`` false), else nothing.
     """
-    first_of_day = parsed.groupBy("zip", "forecast_date").agg(
-        F.min_by(_period("p"), F.col("period_no")).alias("day_period")
+    first_of_day = bounded_broadcast(
+        parsed.groupBy("zip", "forecast_date")
+        .agg(F.min_by(_period(), F.col("period_no")).alias("day_period"))
+        .withColumnRenamed("zip", "d_zip"),
+        FORECAST_MAX_ROWS,
+        "forecast days",
     )
-    last_of_zip = parsed.groupBy("zip").agg(
-        F.max_by(_period("p"), F.col("period_no")).alias("last_period")
+    last_of_zip = bounded_broadcast(
+        parsed.groupBy("zip")
+        .agg(F.max_by(_period(), F.col("period_no")).alias("last_period"))
+        .withColumnRenamed("zip", "l_zip"),
+        FORECAST_MAX_ROWS,
+        "forecast ZIP codes",
     )
     reqs = distinct_requests(requests).select(
         "request_id",
@@ -112,10 +122,10 @@ def match_forecast(requests: DataFrame, parsed: DataFrame) -> DataFrame:
         "distance",
     )
     joined = reqs.join(
-        first_of_day.withColumnRenamed("zip", "d_zip"),
+        first_of_day,
         (reqs.zip == F.col("d_zip")) & (reqs.flight_date == F.col("forecast_date")),
         "left",
-    ).join(last_of_zip.withColumnRenamed("zip", "l_zip"), F.col("zip") == F.col("l_zip"), "left")
+    ).join(last_of_zip, F.col("zip") == F.col("l_zip"), "left")
     matched = F.col("day_period").isNotNull()
     chosen = F.when(matched, F.col("day_period")).otherwise(F.col("last_period"))
     return joined.select(

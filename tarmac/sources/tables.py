@@ -156,3 +156,30 @@ def read_scoring_csv(spark: SparkSession, path: str) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> None:
     """Save a stage as headerless delimited text, replacing earlier output."""
     df.write.mode("overwrite").option("header", "false").csv(path)
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Scan headerless CSV with every field as text, columns ``_c0``, ``_c1``, ...
+
+    No types are guessed, so no extra pass over the data is spent on it;
+    :func:`apply_schema` then names and converts the positions a job needs.
+    """
+    return spark.read.option("header", "false").option("inferSchema", "false").csv(path)
+
+
+def apply_schema(df: DataFrame, positions) -> DataFrame:
+    """Name and convert positional columns; positions not listed are dropped.
+
+    ``positions`` is a sequence of ``(position, name, type)``.  A value that
+    does not convert becomes NULL.  Whole-number types go through double
+    first, so '39.0' reads as 39.
+    """
+    cols = []
+    for pos, name, dtype in positions:
+        raw = F.col(f"_c{pos}")
+        if dtype in ("int", "bigint", "smallint", "tinyint"):
+            value = raw.try_cast("double").try_cast(dtype)
+        else:
+            value = raw.try_cast(dtype)
+        cols.append(value.alias(name))
+    return df.select(*cols)

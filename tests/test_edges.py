@@ -234,3 +234,20 @@ def test_sql_over_feature_views(spark, sf_small):
     ).collect()
     want = r.airport_delay_pct(feats).collect()
     assert [(a, round(float(p), 9)) for a, p in got] == [(a, round(p, 9)) for a, p in want]
+
+
+def test_positional_csv_without_inference(spark, scratch):
+    from tarmac.sources.tables import apply_schema, read_csv_text
+
+    path = os.path.join(scratch, "positional.csv")
+    with open(path, "w") as f:
+        f.write("ST1,1/5/17,12.5,,39.0,x\n")
+        f.write("ST2,1/6/17,oops,0.2,41,y\n")
+    df = apply_schema(
+        read_csv_text(spark, path),
+        [(0, "station_id", "string"), (2, "avg_wind", "double"), (3, "precip", "double"), (4, "max_temp", "int")],
+    )
+    assert df.columns == ["station_id", "avg_wind", "precip", "max_temp"]
+    rows = sorted(df.collect())
+    assert rows[0] == ("ST1", 12.5, None, 39)
+    assert rows[1] == ("ST2", None, 0.2, 41)
