@@ -44,12 +44,17 @@ def keyed_flights(records: DataFrame, airports: Sequence[str] = STUDY_AIRPORTS)
 def latest_per_flight(rows: DataFrame) -> DataFrame:
     """One row per flight key: the one with the greatest ``loaded_at``.
 
-    ``max_by`` is an ordinary aggregate, so Spark combines map-side before the
-    shuffle; no sort of the whole table is needed.
+    Rows are range-partitioned by (date, carrier, number), which already
+    clusters every flight key in one task, so the aggregation adds no second
+    shuffle; and because each task holds a contiguous run of dates, it writes
+    into one or two month partitions instead of every month -- the table gets
+    about one file per task, not one per task and month.  Range bounds come
+    from a sample, so a busy day or carrier does not make one task heavier.
     """
     latest = F.max_by(F.struct(*VALUES), F.col("loaded_at")).alias("_v")
     return (
-        rows.groupBy(*KEY)
+        rows.repartitionByRange("flight_date", "carrier", "flight_number")
+        .groupBy(*KEY)
         .agg(latest)
         .select(*KEY, *[F.col(f"_v.{v}").alias(v) for v in VALUES])
         .withColumn("flight_year", F.year("flight_date"))
