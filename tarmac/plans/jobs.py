@@ -11,6 +11,7 @@ the later steps.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,8 +153,16 @@ def publish_delay_reports(
     cube_path = f"{out_dir}/report_cube"
     sinks.write_parquet(reports.report_cube(features), cube_path)
     cube = spark.read.parquet(cube_path)
-    for name, df in reports.published_reports(cube, airports).items():
-        sinks.publish_table(df, name, f"{out_dir}/{name}")
+    tables_to_publish = reports.published_reports(cube, airports)
+    # The tables are small and independent: write them from a few threads so
+    # their jobs run side by side instead of one after another.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        done = [
+            pool.submit(sinks.publish_table, df, name, f"{out_dir}/{name}")
+            for name, df in tables_to_publish.items()
+        ]
+        for d in done:
+            d.result()
     return reports.delay_reports_long(cube)
 
 

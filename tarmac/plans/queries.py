@@ -340,9 +340,9 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = models.train_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
     test = models.test_rows(rows)
     out = output_dir(spark, tables_dir, "roundtrip")
+    fitted = training.fit_models(train, models.SAVED_MODELS)
     frames = []
-    for name in models.SAVED_MODELS:
-        model = models.fit(name, train)
+    for name, model in fitted.items():
         path = training.model_path(out, name)
         training.save_model(model, path)
         loaded = training.load_model(path)
@@ -355,7 +355,9 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
                 ),
             ).select(F.lit(name).alias("model"), "rows", "mismatches")
         )
-    result = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    result = frames[0]
+    for f in frames[1:]:
+        result = result.unionByName(f)
     sinks.write_parquet(result, f"{out}/check")
     train.unpersist()
     return spark.read.parquet(f"{out}/check").orderBy("model")

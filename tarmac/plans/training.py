@@ -14,6 +14,7 @@ released when the job ends.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +43,19 @@ def stored_model_rows(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
     return m.assemble_features(jobs.read_features(spark, features_dir))
 
 
-def fit_models(train: DataFrame, names=m.ALL_MODELS) -> dict[str, PipelineModel]:
-    return {name: m.fit(name, train) for name in names}
+def fit_models(
+    train: DataFrame, names=m.ALL_MODELS, parallelism: int = 4
+) -> dict[str, PipelineModel]:
+    """Fit several model families on the same (persisted) training rows.
+
+    Each fit is a chain of small Spark jobs; fitting the families from a few
+    driver threads at once lets their jobs share the executors, as
+    ``pyspark.ml.tuning`` does for its ``parallelism`` setting.
+    """
+    names = list(names)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(names)))) as pool:
+        fitted = pool.map(lambda name: m.fit(name, train), names)
+        return dict(zip(names, fitted))
 
 
 def test_predictions(models: dict[str, PipelineModel], test: DataFrame) -> DataFrame:
@@ -73,20 +85,30 @@ def analyze_and_train(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
     features_dir = os.path.join(out_dir, "features")
     jobs.store_features(spark, tables_dir, features_dir)
     features = jobs.read_features(spark, features_dir)
-    jobs.publish_delay_reports(spark, features, os.path.join(out_dir, "reports"), STUDY_AIRPORTS)
 
     rows = m.assemble_features(features)
     train = m.train_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
     test = m.test_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fitted = fit_models(train)
-        for name in m.SAVED_MODELS:
-            save_model(fitted[name], model_path(out_dir, name))
-        metrics_path = os.path.join(out_dir, "metrics")
-        sinks.write_parquet(m.compare(test_predictions(fitted, test)), metrics_path)
-    finally:
-        train.unpersist()
-        test.unpersist()
+    metrics_path = os.path.join(out_dir, "metrics")
+    # Reports and models read the same stored features and do not depend on
+    # each other, so the reports are published while the models train.
+    with ThreadPoolExecutor(max_workers=1) as background:
+        published = background.submit(
+            jobs.publish_delay_reports,
+            spark,
+            features,
+            os.path.join(out_dir, "reports"),
+            STUDY_AIRPORTS,
+        )
+        try:
+            fitted = fit_models(train)
+            for name in m.SAVED_MODELS:
+                save_model(fitted[name], model_path(out_dir, name))
+            sinks.write_parquet(m.compare(test_predictions(fitted, test)), metrics_path)
+        finally:
+            train.unpersist()
+            test.unpersist()
+        published.result()
     return spark.read.parquet(metrics_path)
 
 
