@@ -252,3 +252,47 @@ def weather_condition_delay_pct(features: DataFrame) -> DataFrame:
         .withColumn("delay_pct", _pct())
         .orderBy("airport", F.desc("delay_pct"), "condition")
     )
+
+
+# Band widths of the weather factors: wind in mph, precipitation and snow in
+# inches, temperatures in degrees F.
+WEATHER_BANDS = (
+    ("avg_wind", 5.0),
+    ("precip", 0.25),
+    ("snow", 1.0),
+    ("max_temp", 10.0),
+    ("min_temp", 10.0),
+)
+
+
+def weather_factor_delay_pct(features: DataFrame, bands=WEATHER_BANDS) -> DataFrame:
+    """Percent delayed per weather factor and band, all airports and years.
+
+    Each feature row is unpivoted into one (factor, band) row per factor, so
+    every factor is reported from a single scan; rows whose value is NULL
+    are left out of that factor.  Ordered by factor, then band.
+    """
+    entries = [
+        F.struct(
+            F.lit(name).alias("factor"),
+            (F.floor(F.col(name) / width) * width).cast("double").alias("band_start"),
+            F.lit(width).alias("width"),
+            F.col("label").alias("label"),
+        )
+        for name, width in bands
+    ]
+    return (
+        features.select(F.inline(F.array(*entries)))
+        .where(F.col("band_start").isNotNull())
+        .groupBy("factor", "band_start", "width")
+        .agg(*_counts())
+        .select(
+            "factor",
+            "band_start",
+            (F.col("band_start") + F.col("width")).alias("band_end"),
+            "flights",
+            "delayed",
+            _pct(),
+        )
+        .orderBy("factor", "band_start")
+    )

@@ -200,6 +200,10 @@ def weather_condition_delay_pct(spark: SparkSession, tables_dir: str) -> DataFra
     return reports.weather_condition_delay_pct(pipeline.flight_weather_features(spark, tables_dir))
 
 
+def weather_factor_delay_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.weather_factor_delay_pct(pipeline.flight_weather_features(spark, tables_dir))
+
+
 def publish_delay_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.publish_delay_reports(
         spark, pipeline.flight_weather_features(spark, tables_dir),
@@ -464,7 +468,7 @@ def _landed(spark: SparkSession, tables_dir: str, what: str, land) -> str:
 def stream_clean_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing = _landed(spark, tables_dir, "flights", streams.land_flights)
     out, ckpt = _stream_dirs(spark, tables_dir, "clean_flights")
-    streams.stream_clean_flights(spark, landing, out, ckpt, max_files=12)
+    streams.stream_clean_flights(spark, landing, out, ckpt, max_files=24)
     return spark.read.parquet(out)
 
 
@@ -478,7 +482,7 @@ def stream_airport_delay_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.read_climate_normals(spark, tables_dir),
         out,
         ckpt,
-        max_files=12,
+        max_files=24,
     )
     return spark.read.parquet(out).select("airport", "flights", "delayed", "delay_pct")
 
