@@ -164,6 +164,7 @@ def split_by_year(
     splits = spark.createDataFrame(
         [("train", train_year), ("test", test_year)], "split string, year int"
     )
+    # ``counts`` has at most two rows, one per year kept by the filter above.
     return splits.join(F.broadcast(counts), "year", "left").select(
         "split",
         F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),

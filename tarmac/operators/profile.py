@@ -49,11 +49,6 @@ WEATHER_PROFILE = (
     ("airport", "string"),
 )
 
-PROFILE_SCHEMA = (
-    "column_name string, data_type string, min_number double, max_number double, "
-    "min_text string, max_text string, n_distinct bigint, max_length int"
-)
-
 
 def _is_text(data_type: str) -> bool:
     return data_type == "string"
@@ -109,6 +104,7 @@ def profile_columns(
         F.count(F.lit(1)).alias("n_distinct"),
         F.max(F.length("txt")).alias("max_length"),
     )
+    # ``stats`` has at most one row per profiled column.
     return (
         _column_list(spark, spec)
         .join(F.broadcast(stats), "column_name", "left")
@@ -200,6 +196,7 @@ def profile_distinct_approx(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     sketches = pairs.groupBy("column_name").agg(
         (F.approx_count_distinct(number, rsd) + F.approx_count_distinct("txt", rsd)).alias("n")
     )
+    # ``sketches`` has at most one row per profiled column.
     return (
         _column_list(spark, FLIGHT_PROFILE)
         .join(F.broadcast(sketches), "column_name", "left")

@@ -34,10 +34,6 @@ def publish_table(
     w.saveAsTable(name)
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a job's output at ``path`` was committed (its _SUCCESS marker exists)."""
     try:

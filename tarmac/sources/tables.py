@@ -28,8 +28,29 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one of the six project tables with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
+    """Read one of the six project tables with its declared schema.
+
+    The stored Parquet schema (footer metadata, no pass over the data) is
+    compared with the declared one.  Columns stored with the declared type
+    are read as they are; a column stored with another type is converted
+    with ``try_cast``, so a value that does not fit becomes NULL instead of
+    failing the job; a declared column missing from the files is NULL.
+    """
+    return conform(spark.read.parquet(table_path(tables_dir, name)), schemas.TABLES[name])
+
+
+def conform(df: DataFrame, declared) -> DataFrame:
+    """``df`` with exactly the declared columns, names and types, in order."""
+    stored = {f.name: f.dataType for f in df.schema.fields}
+    cols = []
+    for field in declared.fields:
+        if field.name not in stored:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+        elif stored[field.name] == field.dataType:
+            cols.append(F.col(field.name))
+        else:
+            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+    return df.select(*cols)
 
 
 def read_flight_records(spark: SparkSession, tables_dir: str) -> DataFrame:

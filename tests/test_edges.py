@@ -251,3 +251,19 @@ def test_positional_csv_without_inference(spark, scratch):
     rows = sorted(df.collect())
     assert rows[0] == ("ST1", 12.5, None, 39)
     assert rows[1] == ("ST2", None, 0.2, 41)
+
+
+def test_tables_with_drifted_types_read_as_declared(spark, scratch):
+    from tarmac.sources.tables import read_table
+
+    folder = os.path.join(scratch, "drifted")
+    # Made-up scoring rows whose numbers were stored as text, one unreadable.
+    spark.createDataFrame(
+        [(1, "20", "10", "5", "0", "0", "40", "30", "500"), (2, "x", "10", "5", "0", "0", "40", "30", "500")],
+        "row_id long, dep_delay string, arr_delay string, avg_wind string, precip string, snow string, "
+        "max_temp string, min_temp string, distance string",
+    ).write.mode("overwrite").parquet(os.path.join(folder, "scoring_rows.parquet"))
+    df = read_table(spark, folder, "scoring_rows")
+    assert df.schema == schemas.SCORING_ROWS
+    rows = {r["row_id"]: r for r in df.collect()}
+    assert rows[1]["dep_delay"] == 20.0 and rows[2]["dep_delay"] is None
