@@ -267,3 +267,14 @@ def test_tables_with_drifted_types_read_as_declared(spark, scratch):
     assert df.schema == schemas.SCORING_ROWS
     rows = {r["row_id"]: r for r in df.collect()}
     assert rows[1]["dep_delay"] == 20.0 and rows[2]["dep_delay"] is None
+
+
+def test_command_line_runs_a_query(spark, sf_small, scratch, capsys):
+    from tarmac.__main__ import main, query_names
+
+    assert "airport_delay_pct" in query_names() and "stream_clean_flights" in query_names()
+    out = os.path.join(scratch, "cli_out")
+    assert main(["airport_delay_pct", sf_small, "--out", out]) == 0
+    assert spark.read.parquet(out).columns == ["airport", "delay_pct"]
+    assert main(["weather_gap_counts", sf_small, "--show", "3"]) == 0
+    assert "wind_filled" in capsys.readouterr().out
