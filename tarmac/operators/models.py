@@ -162,9 +162,9 @@ def logistic_pipeline(feature_cols: Sequence[str] = FEATURES) -> Pipeline:
 def svm_pipeline(feature_cols: Sequence[str] = FEATURES) -> Pipeline:
     """Linear SVM with hinge loss: no intercept, L2 penalty 1.0, 100 iterations.
 
-    Features are not standardized, as in the model it replaces.  Spark's
-    LinearSVC optimizes the same objective with OWL-QN rather than SGD, so
-    there is no step size to set.
+    Features are not standardized.  Spark's LinearSVC minimizes this
+    objective with OWL-QN, a quasi-Newton method that chooses its own steps,
+    so there is no step size to set.
     """
     svm = LinearSVC(
         featuresCol=_VEC,

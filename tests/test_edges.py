@@ -15,6 +15,7 @@ FLIGHT_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.
 
 
 def flight(**kw):
+    # A made-up flight row; keyword arguments change single fields.
     base = dict(
         year=2017, month=1, day_of_month=5, day_of_week=4, carrier="AA", tail_number="N1",
         flight_number=100, origin="JFK", origin_city="New York, NY", origin_state="NY", dest="LAX",
@@ -27,6 +28,7 @@ def flight(**kw):
 
 
 def weather(airport, obs_date, wind=10.0, precip=0.1, snow=0.0, tmax=40, tmin=30, station="ST1"):
+    # A made-up daily weather row.
     return (station, airport, obs_date, wind, precip, snow, tmax, tmin, dt.datetime(2019, 1, 2))
 
 
@@ -62,6 +64,8 @@ def test_cleaning_rules(spark):
 def test_raw_csv_rows_that_cannot_be_read_are_dropped(spark, scratch):
     folder = os.path.join(scratch, "raw_flights")
     os.makedirs(folder, exist_ok=True)
+    # Made-up raw file: a header line, one good row, one row cut short and one
+    # without distance.
     good = "2017,1,5,4,AA,N1,100,JFK,NYC,NY,LAX,0900,0921,21.0,1240,12.0,0.0,,0.0,2475.0"
     with open(os.path.join(folder, "ontime_2017_01.csv"), "w") as f:
         f.write("YEAR,MONTH,DAY,DOW,CARRIER,TAIL,NUM,ORIGIN,CITY,ST,DEST,CRS,DEP,DD,ARR,AD,CANC,CODE,DIV,DIST\n")
@@ -154,6 +158,7 @@ def test_confusion_counts_example(spark):
 
 
 def test_forecast_rules(spark, normals):
+    # Made-up forecast periods and requests.
     periods = spark.createDataFrame(
         [
             ("11430", 1, "2019-01-10T06:00:00-05:00", "5 to 10 mph", 30, "Rain And Snow"),
@@ -240,6 +245,7 @@ def test_positional_csv_without_inference(spark, scratch):
     from tarmac.sources.tables import apply_schema, read_csv_text
 
     path = os.path.join(scratch, "positional.csv")
+    # Made-up weather lines, one with an unreadable wind value.
     with open(path, "w") as f:
         f.write("ST1,1/5/17,12.5,,39.0,x\n")
         f.write("ST2,1/6/17,oops,0.2,41,y\n")
