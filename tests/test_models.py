@@ -127,7 +127,7 @@ def test_forest_predicts_by_majority_vote(spark, rows):
 
 def test_scoring_keeps_rows_with_missing_features(spark, rows):
     model = m.fit(m.LOGISTIC, m.train_rows(rows))
-    # Made-up scoring rows: one complete, one without wind, one repeated.
+    # Made-up scoring rows: two complete, one without wind.
     data = spark.createDataFrame(
         [
             (1, 20.0, 10.0, 12.0, 0.0, 0.0, 40.0, 30.0, 500.0),
