@@ -91,10 +91,20 @@ def quarantine_flights(
 
 def clean_weather_job(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write cleaned weather to ``out_dir/weather`` and unreadable dates to ``out_dir/rejects``."""
+    write_clean_weather(spark, tables_dir, f"{out_dir}/weather")
+    quarantine_weather(spark, tables_dir, f"{out_dir}/rejects")
+
+
+def write_clean_weather(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Write the dated, tagged, gap-filled weather to ``path``."""
     weather = tables.read_weather_daily(spark, tables_dir)
     normals = tables.read_climate_normals(spark, tables_dir)
-    sinks.write_parquet(clean.clean_weather(weather, normals), f"{out_dir}/weather")
-    sinks.write_parquet(clean.weather_rejects(weather), f"{out_dir}/rejects")
+    sinks.write_parquet(clean.clean_weather(weather, normals), path)
+
+
+def quarantine_weather(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Write the weather rows whose date cannot be read to ``path``."""
+    sinks.write_parquet(clean.weather_rejects(tables.read_weather_daily(spark, tables_dir)), path)
 
 
 def upsert_flights_by_file(spark: SparkSession, tables_dir: str, table_path: str) -> DataFrame:

@@ -86,15 +86,15 @@ def upsert_clean_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = output_dir(spark, tables_dir, "clean_weather")
-    jobs.clean_weather_job(spark, tables_dir, out)
-    return spark.read.parquet(f"{out}/weather")
+    out = output_dir(spark, tables_dir, "clean_weather", "weather")
+    jobs.write_clean_weather(spark, tables_dir, out)
+    return spark.read.parquet(out)
 
 
 def weather_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = output_dir(spark, tables_dir, "clean_weather")
-    jobs.clean_weather_job(spark, tables_dir, out)
-    return spark.read.parquet(f"{out}/rejects")
+    out = output_dir(spark, tables_dir, "clean_weather", "rejects")
+    jobs.quarantine_weather(spark, tables_dir, out)
+    return spark.read.parquet(out)
 
 
 def weather_gap_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,12 +251,17 @@ def profile_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- models
 
 
-def _model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return training.stored_model_rows(spark, tables_dir, output_dir(spark, tables_dir, "model_rows"))
+def _model_rows(spark: SparkSession, tables_dir: str, query: str) -> DataFrame:
+    """Model rows read back from features stored in ``query``'s own folder.
+
+    Each query keeps its own copy, so running one query never replaces the
+    files another query's result still reads.
+    """
+    return training.stored_model_rows(spark, tables_dir, output_dir(spark, tables_dir, query))
 
 
 def _fit_and_predict(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    rows = _model_rows(spark, tables_dir)
+    rows = _model_rows(spark, tables_dir, name)
     model = models.fit(name, models.train_rows(rows))
     if name in models.SAVED_MODELS:
         path = training.model_path(output_dir(spark, tables_dir, "single_models"), name)
@@ -273,11 +278,11 @@ def analyze_and_train(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model_rows(spark, tables_dir)
+    return _model_rows(spark, tables_dir, "assemble_features")
 
 
 def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.standardize(_model_rows(spark, tables_dir))
+    return models.standardize(_model_rows(spark, tables_dir, "standardize"))
 
 
 def logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,7 +302,7 @@ def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = _model_rows(spark, tables_dir)
+    rows = _model_rows(spark, tables_dir, "logistic_coefficients")
     model = models.fit(models.LOGISTIC, models.train_rows(rows))
     return spark.createDataFrame(
         models.coefficients(model), "position int, feature string, coefficient double"
@@ -305,24 +310,24 @@ def logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rule_confusion_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    test = models.test_rows(_model_rows(spark, tables_dir))
+    test = models.test_rows(_model_rows(spark, tables_dir, "rule_confusion_metrics"))
     return models.confusion_metrics(models.rule_predictions(test))
 
 
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = _model_rows(spark, tables_dir)
+    rows = _model_rows(spark, tables_dir, "compare_models")
     train = models.train_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
     test = models.test_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
     fitted = training.fit_models(train)
-    out = output_dir(spark, tables_dir, "compare_models")
+    out = output_dir(spark, tables_dir, "compare_models", "metrics")
     sinks.write_parquet(models.compare(training.test_predictions(fitted, test)), out)
     train.unpersist()
     test.unpersist()
     return spark.read.parquet(out).orderBy("model")
 
 
-def _variant_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    features_dir = output_dir(spark, tables_dir, "model_rows", "features")
+def _variant_predictions(spark: SparkSession, tables_dir: str, query: str) -> DataFrame:
+    features_dir = output_dir(spark, tables_dir, query, "features")
     jobs.store_features(spark, tables_dir, features_dir)
     rows = models.variant_rows(jobs.read_features(spark, features_dir))
     model = models.fit(models.LOGISTIC, models.train_rows(rows), models.VARIANT_FEATURES)
@@ -332,15 +337,17 @@ def _variant_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def logistic_regression_20min(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _variant_predictions(spark, tables_dir)
+    return _variant_predictions(spark, tables_dir, "logistic_regression_20min")
 
 
 def analyze_logistic_20min(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.confusion_metrics(_variant_predictions(spark, tables_dir)).drop("total")
+    return models.confusion_metrics(
+        _variant_predictions(spark, tables_dir, "analyze_logistic_20min")
+    ).drop("total")
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = _model_rows(spark, tables_dir)
+    rows = _model_rows(spark, tables_dir, "model_roundtrip")
     train = models.train_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
     test = models.test_rows(rows)
     out = output_dir(spark, tables_dir, "roundtrip")

@@ -41,3 +41,13 @@ def test_delay_regression_matches_least_squares(spark, sf_mid, scratch):
     rmse = float(np.sqrt(np.mean((xt @ beta - test["dep_delay"].to_numpy(float)) ** 2)))
     assert terms["test_rmse"] == pytest.approx(rmse, rel=1e-6)
     assert terms["train_rows"] == len(train) and terms["test_rows"] == len(test)
+
+
+def test_results_stay_readable_after_other_queries_run(spark, sf_small):
+    assembled = queries.assemble_features(spark, sf_small)
+    weather = queries.clean_weather(spark, sf_small)
+    queries.standardize(spark, sf_small).count()
+    queries.rule_confusion_metrics(spark, sf_small).count()
+    queries.weather_rejects(spark, sf_small).count()
+    assert assembled.count() > 0
+    assert weather.count() > 0
