@@ -91,3 +91,13 @@ def test_oversized_lookup_is_left_to_spark(spark, formatted):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "BroadcastHashJoin" in hinted
     assert "BroadcastHashJoin" not in unhinted and "SortMergeJoin" in unhinted
+
+
+def test_merge_shuffles_once(spark, sf_mid, formatted):
+    from tarmac.operators import upsert
+
+    records = tables.read_flight_records(spark, sf_mid)
+    text = formatted(upsert.latest_per_flight(upsert.keyed_flights(records)))
+    shuffles = [line for line in text.splitlines() if re.match(r"^\(\d+\) Exchange", line)]
+    assert len(shuffles) == 1
+    assert "rangepartitioning" in text
