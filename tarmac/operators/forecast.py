@@ -34,9 +34,17 @@ PLACEHOLDER_DEP_DELAY = 20.0
 PLACEHOLDER_ARR_DELAY = 10.0
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id; repeated deliveries are whole-row copies."""
-    return requests.dropDuplicates(["request_id"])
+def distinct_requests(requests: DataFrame, cols) -> DataFrame:
+    """One row per request_id with columns ``cols``.
+
+    Repeated deliveries are whole-row copies.  In a batch the columns are
+    chosen first and a ``distinct`` over them is a hash aggregation with no
+    sort.  On a stream, de-duplication is keyed by ``request_id`` alone, so
+    the state store keeps one id per request rather than whole rows.
+    """
+    if requests.isStreaming:
+        return requests.dropDuplicates(["request_id"]).select(*cols)
+    return requests.select(*cols).distinct()
 
 
 def _normal_airports(normals: DataFrame) -> DataFrame:
@@ -53,7 +61,9 @@ def validate_requests(requests: DataFrame, normals: DataFrame) -> DataFrame:
     ``missing_field`` when the date or distance is missing, else
     ``unknown_airport`` when the airport has no climate normals, else ``ok``.
     """
-    reqs = distinct_requests(requests).withColumn("airport", airport_code("airport"))
+    reqs = distinct_requests(
+        requests, ["request_id", "airport", "zip", "flight_date", "distance", "submitted_at"]
+    ).withColumn("airport", airport_code("airport"))
     known = _normal_airports(normals)
     status = (
         F.when(F.col("flight_date").isNull() | F.col("distance").isNull(), F.lit(MISSING_FIELD))
@@ -71,9 +81,11 @@ def parse_forecast(periods: DataFrame) -> DataFrame:
 
     The date is the local date written before 'T'; the offset is ignored, so
     an evening period never slides into the next day.  Wind is the first
-    word of the wind text ('5 to 15 mph' -> 5.0; 'Calm' -> NULL).
+    word of the wind text ('5 to 15 mph' -> 5.0; 'Calm' -> NULL).  Repeated
+    deliveries of a period are whole-row copies and collapse in a hash
+    ``distinct`` over the few columns kept.
     """
-    return periods.dropDuplicates(["zip", "period_no"]).select(
+    return periods.select(
         "zip",
         "period_no",
         F.try_to_date(F.substring_index("start_time", "T", 1), "yyyy-MM-dd").alias(
@@ -82,7 +94,7 @@ def parse_forecast(periods: DataFrame) -> DataFrame:
         first_word_number("wind_speed").alias("wind"),
         "temperature",
         "short_forecast",
-    )
+    ).distinct()
 
 
 # Forecast lookups hold a dozen periods per ZIP code; there are about 42,000
@@ -114,13 +126,9 @@ def match_forecast(requests: DataFrame, parsed: DataFrame) -> DataFrame:
         FORECAST_MAX_ROWS,
         "forecast ZIP codes",
     )
-    reqs = distinct_requests(requests).select(
-        "request_id",
-        airport_code("airport").alias("airport"),
-        "zip",
-        "flight_date",
-        "distance",
-    )
+    reqs = distinct_requests(
+        requests, ["request_id", "airport", "zip", "flight_date", "distance"]
+    ).withColumn("airport", airport_code("airport"))
     joined = reqs.join(
         first_of_day,
         (reqs.zip == F.col("d_zip")) & (reqs.flight_date == F.col("forecast_date")),

@@ -105,10 +105,10 @@ def weather_fields(weather: DataFrame) -> DataFrame:
 def scoring_input(rows: DataFrame) -> DataFrame:
     """Caller-written scoring rows, one per ``row_id``, flagged when incomplete.
 
-    Repeated deliveries of a row are whole-row copies, so keeping one row per
-    ``row_id`` removes them without comparing every column.
+    Repeated deliveries of a row are whole-row copies, so a hash ``distinct``
+    leaves one row per ``row_id``.
     """
-    return rows.dropDuplicates(["row_id"]).select(
+    return rows.distinct().select(
         "row_id",
         *schemas.SCORING_VALUES,
         all_not_null(schemas.SCORING_VALUES).alias("complete"),
