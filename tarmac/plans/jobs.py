@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tarmac import STUDY_AIRPORTS
 from tarmac.operators import clean, reports, upsert
 from tarmac.operators.features import FEATURE_COLUMNS
-from tarmac.plans import pipeline
+from tarmac.plans import stages
 from tarmac.sources import sinks, tables
 
 # ---------------------------------------------------------------- ingestion
@@ -131,7 +131,7 @@ def store_features(
     airports: Sequence[str] = STUDY_AIRPORTS,
 ) -> None:
     """Write the labelled flight-weather rows partitioned by flight year."""
-    feats = pipeline.flight_weather_features(spark, tables_dir, airports)
+    feats = stages.flight_weather_features(spark, tables_dir, airports)
     sinks.write_parquet(
         feats.withColumn("year", F.year("flight_date")), out_dir, partition_by=["year"]
     )

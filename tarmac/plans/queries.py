@@ -15,7 +15,7 @@ from pyspark.storagelevel import StorageLevel
 
 from tarmac import STUDY_AIRPORTS, WIDE_AIRPORTS
 from tarmac.operators import clean, features, forecast, models, profile, reports, scoring
-from tarmac.plans import jobs, pipeline, regression, training
+from tarmac.plans import jobs, regression, stages, training
 from tarmac.session import output_dir
 from tarmac.sources import sinks, tables
 from tarmac.sources.schemas import SCORING_VALUES
@@ -115,20 +115,20 @@ def flight_weather_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weather_join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.weather_join_coverage(
-        pipeline.clean_flights(spark, tables_dir), pipeline.clean_weather(spark, tables_dir)
+        stages.clean_flights(spark, tables_dir), stages.clean_weather(spark, tables_dir)
     )
 
 
 def delay_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.delay_labels(pipeline.clean_flights(spark, tables_dir))
+    return features.delay_labels(stages.clean_flights(spark, tables_dir))
 
 
 def distance_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.distance_buckets(pipeline.clean_flights(spark, tables_dir))
+    return features.distance_buckets(stages.clean_flights(spark, tables_dir))
 
 
 def split_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.split_by_year(pipeline.flight_weather_features(spark, tables_dir), spark)
+    return features.split_by_year(stages.flight_weather_features(spark, tables_dir), spark)
 
 
 # ------------------------------------------------------------------ reports
@@ -140,23 +140,23 @@ def _published(spark: SparkSession, tables_dir: str, name: str, df: DataFrame) -
 
 
 def airport_delayed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.airport_delayed(pipeline.flight_weather_features(spark, tables_dir))
+    return reports.airport_delayed(stages.flight_weather_features(spark, tables_dir))
 
 
 def airport_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = reports.airport_flights(pipeline.flight_weather_features(spark, tables_dir))
+    df = reports.airport_flights(stages.flight_weather_features(spark, tables_dir))
     return _published(spark, tables_dir, "airport_total_records", df)
 
 
 def airport_delay_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = reports.airport_delay_pct(pipeline.flight_weather_features(spark, tables_dir))
+    df = reports.airport_delay_pct(stages.flight_weather_features(spark, tables_dir))
     return _published(spark, tables_dir, "airport_delay_pct", df).orderBy(
         F.desc("delay_pct"), "airport"
     )
 
 
 def month_delayed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = reports.month_delayed(pipeline.flight_weather_features(spark, tables_dir))
+    df = reports.month_delayed(stages.flight_weather_features(spark, tables_dir))
     return _published(spark, tables_dir, "month_delays", df).orderBy(
         F.desc("delayed"), "airport", "month"
     )
@@ -167,7 +167,7 @@ def month_delayed_for_airport(
 ) -> DataFrame:
     code = airport.strip().upper()
     df = reports.month_delayed_for_airport(
-        pipeline.flight_weather_features(spark, tables_dir), code
+        stages.flight_weather_features(spark, tables_dir), code
     )
     return _published(spark, tables_dir, f"month_delays_{code.lower()}", df).orderBy(
         F.desc("delayed"), "month"
@@ -175,38 +175,38 @@ def month_delayed_for_airport(
 
 
 def month_delay_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = reports.month_delay_pct(pipeline.flight_weather_features(spark, tables_dir))
+    df = reports.month_delay_pct(stages.flight_weather_features(spark, tables_dir))
     return _published(spark, tables_dir, "month_delay_pct", df).orderBy(
         F.desc("delay_pct"), "airport", "month"
     )
 
 
 def distance_delayed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.distance_delayed(pipeline.flight_weather_features(spark, tables_dir))
+    return reports.distance_delayed(stages.flight_weather_features(spark, tables_dir))
 
 
 def distance_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.distance_flights(pipeline.flight_weather_features(spark, tables_dir))
+    return reports.distance_flights(stages.flight_weather_features(spark, tables_dir))
 
 
 def distance_delay_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = reports.distance_delay_pct(pipeline.flight_weather_features(spark, tables_dir))
+    df = reports.distance_delay_pct(stages.flight_weather_features(spark, tables_dir))
     return _published(spark, tables_dir, "distance_delay_pct", df).orderBy(
         F.desc("delay_pct"), "dist_bucket"
     )
 
 
 def weather_condition_delay_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.weather_condition_delay_pct(pipeline.flight_weather_features(spark, tables_dir))
+    return reports.weather_condition_delay_pct(stages.flight_weather_features(spark, tables_dir))
 
 
 def weather_factor_delay_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.weather_factor_delay_pct(pipeline.flight_weather_features(spark, tables_dir))
+    return reports.weather_factor_delay_pct(stages.flight_weather_features(spark, tables_dir))
 
 
 def publish_delay_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.publish_delay_reports(
-        spark, pipeline.flight_weather_features(spark, tables_dir),
+        spark, stages.flight_weather_features(spark, tables_dir),
         output_dir(spark, tables_dir, "tables"),
     )
 
@@ -219,7 +219,7 @@ def profile_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.profile_weather(pipeline.clean_weather(spark, tables_dir))
+    return profile.profile_weather(stages.clean_weather(spark, tables_dir))
 
 
 def profile_schema(spark: SparkSession, tables_dir: str) -> DataFrame:

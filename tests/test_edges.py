@@ -227,10 +227,10 @@ def test_reports_order_and_ties(spark):
 
 def test_sql_over_feature_views(spark, sf_small):
     from tarmac.operators import reports as r
-    from tarmac.plans import pipeline
+    from tarmac.plans import stages
     from tarmac.plans.views import sql_report
 
-    feats = pipeline.flight_weather_features(spark, sf_small)
+    feats = stages.flight_weather_features(spark, sf_small)
     got = sql_report(
         spark,
         feats,

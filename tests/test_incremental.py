@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators import clean, reports, upsert
-from tarmac.plans import pipeline, queries, training
+from tarmac.plans import queries, stages, training
 from tarmac.operators import models
 from tarmac.sources import sinks, tables
 from tarmac.streaming import jobs as streams
@@ -61,7 +61,7 @@ def test_stream_totals_equal_batch_reports(spark, scratch, sf_small, records, so
     land_files(spark, records, landing, source_files[third:])
     streams.stream_airport_delay_pct(spark, landing, weather, normals, out, ckpt, max_files=7)
     got = {r["airport"]: (r["flights"], r["delayed"], round(r["delay_pct"], 9)) for r in spark.read.parquet(out).collect()}
-    batch = reports.airport_counts(pipeline.flight_weather_features(spark, sf_small)).collect()
+    batch = reports.airport_counts(stages.flight_weather_features(spark, sf_small)).collect()
     want = {r["airport"]: (r["flights"], r["delayed"], round(r["delay_pct"], 9)) for r in batch}
     assert got == want
 

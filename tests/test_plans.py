@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tarmac.operators import clean, profile
-from tarmac.plans import pipeline, queries
+from tarmac.plans import queries, stages
 from tarmac.sources import tables
 
 
@@ -46,12 +46,12 @@ def test_no_python_and_no_cartesian(spark, sf_mid, formatted, name):
 
 
 def test_normals_are_broadcast(spark, sf_mid, formatted):
-    text = formatted(pipeline.clean_weather(spark, sf_mid))
+    text = formatted(stages.clean_weather(spark, sf_mid))
     assert "BroadcastHashJoin" in text
 
 
 def test_feature_scan_prunes_columns_and_pushes_filters(spark, sf_mid, formatted):
-    text = formatted(pipeline.flight_weather_features(spark, sf_mid))
+    text = formatted(stages.flight_weather_features(spark, sf_mid))
     assert "PushedFilters" in text
     flight_scan = [line for line in text.splitlines() if "ReadSchema" in line and "dep_delay" in line]
     assert flight_scan
@@ -71,7 +71,7 @@ def test_cleaning_is_one_stage_without_shuffle(spark, sf_mid, formatted):
 
 
 def test_flight_side_of_the_feature_join_is_not_shuffled(spark, sf_mid, formatted):
-    text = formatted(pipeline.flight_weather_features(spark, sf_mid))
+    text = formatted(stages.flight_weather_features(spark, sf_mid))
     shuffles = [line for line in text.splitlines() if re.match(r"^\(\d+\) Exchange", line)]
     assert shuffles == []
     assert "BroadcastHashJoin" in text
