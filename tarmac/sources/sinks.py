@@ -17,8 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 def write_parquet(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
 ) -> None:
-    """Save ``df`` as Parquet at ``path``, replacing what was there."""
+    """Save ``df`` as Parquet at ``path``, replacing what was there.
+
+    A replacing write is always a full replacement, even for partitioned
+    output and whatever the session's overwrite mode: a partition that the
+    new data no longer has must not survive from an earlier run.
+    """
     w = df.write.mode(mode)
+    if mode == "overwrite":
+        w = w.option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -28,7 +35,12 @@ def publish_table(
     df: DataFrame, name: str, location: str, partition_by: Sequence[str] = ()
 ) -> None:
     """Drop-and-recreate catalog table ``name`` stored as Parquet at ``location``."""
-    w = df.write.mode("overwrite").format("parquet").option("path", location)
+    w = (
+        df.write.mode("overwrite")
+        .format("parquet")
+        .option("path", location)
+        .option("partitionOverwriteMode", "static")
+    )
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.saveAsTable(name)

@@ -284,3 +284,17 @@ def test_command_line_runs_a_query(spark, sf_small, scratch, capsys):
     assert spark.read.parquet(out).columns == ["airport", "delay_pct"]
     assert main(["weather_gap_counts", sf_small, "--show", "3"]) == 0
     assert "wind_filled" in capsys.readouterr().out
+
+
+def test_partitioned_replace_leaves_no_stale_partition(spark, scratch):
+    from tarmac.sources.sinks import write_parquet
+
+    path = os.path.join(scratch, "replaced")
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        write_parquet(spark.createDataFrame([(1, "a"), (2, "b")], "n int, part string"), path, ["part"])
+        write_parquet(spark.createDataFrame([(3, "a")], "n int, part string"), path, ["part"])
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(3, "a")]
