@@ -298,3 +298,34 @@ def test_partitioned_replace_leaves_no_stale_partition(spark, scratch):
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(3, "a")]
+
+
+def test_weather_and_scoring_csv_round_trip(spark, scratch, normals):
+    from tarmac.sources.tables import read_scoring_csv, read_weather_csv, write_csv
+
+    folder = os.path.join(scratch, "raw_weather")
+    os.makedirs(folder, exist_ok=True)
+    # Made-up station files: JFK has a repeated line and a day without wind.
+    with open(os.path.join(folder, "jfk.csv"), "w") as f:
+        f.write("ST1,1/5/17,12.0,0.1,0,40,30\nST1,1/5/17,12.0,0.1,0,40,30\nST1,1/6/17,,,,41,\n")
+    with open(os.path.join(folder, "ord.csv"), "w") as f:
+        f.write("ST2,01/05/17,9.5,0,1.5,30,20\n")
+    raw = read_weather_csv(spark, {"JFK": f"{folder}/jfk.csv", "ORD": f"{folder}/ord.csv"})
+    assert raw.count() == 4
+    assert sorted(r["airport"] for r in raw.collect()) == ["JFK", "JFK", "JFK", "ORD"]
+    cleaned = clean.clean_weather(raw.withColumn("loaded_at", F.current_timestamp()), normals)
+    jan6 = cleaned.where("obs_date = DATE'2017-01-06'").first()
+    assert (jan6["avg_wind"], jan6["precip"], jan6["min_temp"]) == (13.42, 0.0, 27)
+
+    # Scoring rows written as text and read back in scoring order.
+    rows = spark.createDataFrame(
+        [(20.0, 10.0, 12.2, 0.0, 0.0, 40.0, 30.0, 500.0)], schemas.RAW_SCORING_CSV
+    )
+    path = os.path.join(scratch, "scoring_csv")
+    write_csv(rows, path)
+    assert read_scoring_csv(spark, path).collect() == rows.collect()
+    bad = os.path.join(scratch, "scoring_bad.csv")
+    with open(bad, "w") as f:
+        f.write("20,10,windy,0,0,40,30,500\n")  # made-up malformed caller row
+    with pytest.raises(Exception):
+        read_scoring_csv(spark, bad).collect()
