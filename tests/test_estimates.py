@@ -51,3 +51,24 @@ def test_results_stay_readable_after_other_queries_run(spark, sf_small):
     queries.weather_rejects(spark, sf_small).count()
     assert assembled.count() > 0
     assert weather.count() > 0
+
+
+def test_cleaning_jobs_account_for_every_row(spark, sf_small, scratch):
+    from tarmac.sources import tables
+
+    out = f"{scratch}/cleaning_jobs"
+    jobs.clean_flights_job(spark, sf_small, f"{out}/flights_job")
+    jobs.clean_weather_job(spark, sf_small, f"{out}/weather_job")
+    flights_in = tables.read_flight_records(spark, sf_small).count()
+    kept = spark.read.parquet(f"{out}/flights_job/flights").count()
+    rejected = spark.read.parquet(f"{out}/flights_job/rejects")
+    assert kept + rejected.count() == flights_in
+    assert {r[0] for r in rejected.select("reason").distinct().collect()} <= {
+        "incomplete",
+        "cancelled",
+        "other_airport",
+    }
+    weather_in = tables.read_weather_daily(spark, sf_small).count()
+    weather_kept = spark.read.parquet(f"{out}/weather_job/weather").count()
+    weather_rejected = spark.read.parquet(f"{out}/weather_job/rejects").count()
+    assert weather_kept + weather_rejected == weather_in
