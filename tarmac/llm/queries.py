@@ -1,28 +1,118 @@
-"""Named queries over a folder of tables, each applying one operator to a whole table."""
+"""Named queries over a folder of tables, each applying one operator to a whole table.
+
+The folder holds ``documents``, ``benchmark`` and ``labels``, each as
+``<name>.parquet``.  Queries that tokenize take the folder of the tokenizer files,
+by default the one that the environment variable TOKENIZER_DIR names.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import decontaminate, near_duplicates, repeated_passages
+from tarmac.llm import (
+    byte_bpe, decontaminate, language, licenses, near_duplicates, quality, repeated_passages,
+    secret_scan, token_counts, token_files,
+)
+from tarmac.llm.storage import new_folder, stored
+
+E_MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(\.[A-Za-z0-9-]{1,63}){1,8}"
+WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+END_OF_DOCUMENT = 1
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def tokenizer_path(folder: str | None, name: str) -> str:
+    """A tokenizer file as a path for Spark; a plain one is on this machine."""
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    return path if "://" in path else f"file://{os.path.abspath(path)}"
+
+
 def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: words, words removed as repeated passages, and a digest of the rest."""
     kept = repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def token_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the corpus as token files and read them: per document, place, length and checksum."""
+    lines = spark.read.text(tokenizer_path(tokenizer_dir, WORD_TOKENIZER), wholetext=True)
+    tokenizer = spark.sparkContext.broadcast(lines.first()[0])
+    encoded = token_files.encode(_table(spark, tables_dir, "documents"), tokenizer, END_OF_DOCUMENT)
+    path = new_folder(spark, "token-files")
+    token_files.write(stored(encoded, "token-ids"), path)
+    return token_files.read(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
 def minhash_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its near-duplicate group by two-word shingles, and whether it stays."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), words=2)
 
 
+def masked_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: tokens before and after e-mail addresses are masked."""
+    text = F.coalesce("text", F.lit(""))
+    none = F.array().cast("array<struct<start:int,end:int,text:string>>")
+    found = F.when(text.contains("@"), secret_scan.matches(text, E_MAIL)).otherwise(none)
+    edits = F.transform(found, lambda m: m.withField("text", F.lit("<e-mail>")))
+    vocabulary = byte_bpe.load_vocabulary(spark, tokenizer_path(tokenizer_dir, BYTE_RANKS))
+    docs = _table(spark, tables_dir, "documents").withColumn("edits", edits)
+    return token_counts.count_tokens(docs, vocabulary).drop("edited_text")
+
+
+def byte_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: byte-level BPE ids, and what they decode to, as digests."""
+    vocabulary = byte_bpe.load_vocabulary(spark, tokenizer_path(tokenizer_dir, BYTE_RANKS))
+    ids = byte_bpe.encode(_table(spark, tables_dir, "documents"), vocabulary)
+    return byte_bpe.decode(ids, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    docs = _table(spark, tables_dir, "documents")
+    return licenses.find_licences(docs, licenses.fit(docs))
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: secrets by kind, and where they are."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return secret_scan.secret_report(secret_scan.find_secrets(docs))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: text statistics, and whether fixed and learned rules let it stay."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    rules = quality.fit_rules(docs, _table(spark, tables_dir, "labels"))
+    return quality.text_statistics(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        quality.base_failed().alias("base_failed"),
+        (~quality.base_failed() & quality.passes(rules)).alias("kept"),
+    )
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its language, learned from three quarters of the labelled documents."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    docs = _table(spark, tables_dir, "documents")
+    model = language.fit(docs.where(~held_out))
+    return language.detect(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
+
+
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: words inside benchmark passages, and a digest of the items they come from."""
     found = decontaminate.find_contamination(
