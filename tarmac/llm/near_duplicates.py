@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm import arrays
 from tarmac.llm.components import components
+from tarmac.llm.storage import stored
 
 BANDS = 40
 BAND_BINS = 6
@@ -102,6 +103,18 @@ def _sketch(id_column: str, text_column: str, words: int, bands: int, band_bins:
     return run
 
 
+def _shingles(words: int):
+    """One row for each distinct shingle of each text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches):
+            hashes, bounds = shingle_sets(*arrays.utf8(batch.column("text")), words)
+            doc = np.repeat(batch.column("doc_id").to_numpy(), np.diff(bounds))
+            yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(hashes.view(np.int64))], ["doc_id", "shingle"])
+
+    return run
+
+
 def _confirm(words: int, percent: int):
     """Keep the pairs whose full shingle sets are similar enough."""
 
@@ -152,8 +165,9 @@ def near_duplicates(
     Documents with equal shingle sets are first folded into one, so thousands
     of exact copies cost one row.  Then every bucket links its members to one
     centre.  Members that stay in other groups than most of their bucket are
-    finally compared with the bucket's members outside their own group, so no
-    link between two texts that share a bucket is lost.  With the default bands
+    finally compared with the bucket's members outside their own group, unless
+    the shingles they share with anyone are too few for a link.  So no link
+    between two texts that share a bucket is lost.  With the default bands
     two documents at a similarity of 0.8 share none in about 5 of a million
     cases.
     """
@@ -190,12 +204,16 @@ def near_duplicates(
         F.col("centre.n_shingles").alias("centre_shingles"),
     ).checkpoint()
 
-    def close(n: str, m: str) -> F.Column:
-        return (F.least(n, m) * 100 >= F.greatest(n, m) * percent)
+    # Only documents in some bucket are ever compared; their texts are gathered once.
+    texts = stored(texts.join(buckets.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi"), "near")
+
+    def possible(n: str, m: str, common: F.Column) -> F.Column:
+        """Whether sets of n and m shingles with at most ``common`` in common can be linked."""
+        return common * 100 >= (F.col(n) + F.col(m) - common) * percent
 
     stars = (
         buckets.where(F.col("rep") != F.col("centre"))
-        .where(close("n_shingles", "centre_shingles"))
+        .where(possible("n_shingles", "centre_shingles", F.least("n_shingles", "centre_shingles")))
         .select(F.least("rep", "centre").alias("a"), F.greatest("rep", "centre").alias("b"))
         .distinct()
     )
@@ -214,13 +232,31 @@ def near_duplicates(
         .select("key", F.col("largest.component").alias("largest"))
     )
     apart = placed.join(split, "key").checkpoint()
+    # Shingles that no other of these documents has can't be common to two of them.
+    own = apart.select(F.col("rep").alias("doc_id")).distinct()
+    lone = (
+        texts.join(own, "doc_id", "left_semi")
+        .mapInArrow(_shingles(words), "doc_id long, shingle long")
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("docs"))
+        .where("docs = 1")
+        .groupBy("rep")
+        .agg(F.count(F.lit(1)).alias("lone"))
+    )
+    apart = apart.join(lone, "rep", "left").withColumn(
+        "shared", F.col("n_shingles") - F.coalesce("lone", F.lit(0))
+    ).checkpoint()
     outside = apart.where("component != largest").select(
-        "key", F.col("rep").alias("x"), F.col("component").alias("x_group"), F.col("n_shingles").alias("x_n")
+        "key", F.col("rep").alias("x"), F.col("component").alias("x_group"),
+        F.col("n_shingles").alias("x_shingles"), F.col("shared").alias("x_shared"),
     )
     rest = (
-        outside.join(apart, "key")
-        .where("component != x_group and (component = largest or rep > x)")
-        .where(close("n_shingles", "x_n"))
+        outside.join(
+            apart,
+            (outside["key"] == apart["key"])
+            & F.expr("component != x_group and (component = largest or rep > x)")
+            & possible("n_shingles", "x_shingles", F.least("shared", "x_shared")),
+        )
         .select(F.least("rep", "x").alias("a"), F.greatest("rep", "x").alias("b"))
         .distinct()
         .join(stars, ["a", "b"], "left_anti")
