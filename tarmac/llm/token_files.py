@@ -158,7 +158,8 @@ def write(encoded: DataFrame, path: str, shard_tokens: int = SHARD_TOKENS) -> No
 
     total = encoded.agg(F.sum("n_tokens")).first()[0] or 0
     parts = 1 + total // shard_tokens
-    cuts = encoded.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.2 / parts)
+    shares = [i / parts for i in range(1, parts)]
+    cuts = encoded.approxQuantile("doc_id", shares, 0.2 / parts) if shares else []
     cuts = np.unique(np.array(cuts, np.int64))
 
     def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
