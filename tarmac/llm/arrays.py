@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19  # the arrays over a slice take some 80 times its size
 SPACE = b" \t\n\x0b\x0c\r"
 
 _U = np.uint64

@@ -152,16 +152,11 @@ def memo(vocabulary: Broadcast) -> Memo:
     return held[0]
 
 
-def encode(
-    docs: DataFrame, vocabulary: Broadcast, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """(doc_id, ids) of every row: the whole text's token ids.
+Batches = Iterator[pa.RecordBatch]
 
-    A null or empty text has an empty list.  Ids may be null or repeated; other
-    columns are ignored.
-    """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encoder(vocabulary: Broadcast):
+    def run(batches: Batches) -> Batches:
         known = memo(vocabulary)
         for batch in arrays.slices(batches):
             data, bounds = arrays.utf8(batch.column("text"))
@@ -173,23 +168,51 @@ def encode(
                 ["doc_id", "ids"],
             )
 
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
-
+    return run
 
-def decode(tokens: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """``tokens`` with ``decoded``, the bytes its ``ids`` stand for (null ids: none)."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decoder(vocabulary: Broadcast):
+    def run(batches: Batches) -> Batches:
         for batch in batches:
             ids = batch.column("ids")
-            bounds = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
+            count = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             data, length = vocabulary.value.decode(ids.flatten().to_numpy(zero_copy_only=False))
-            ends = np.concatenate([[0], np.cumsum(length)])[bounds]
+            ends = np.concatenate([[0], np.cumsum(length)])[np.concatenate([[0], np.cumsum(count)])]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, arrays.binary_column(data, ends)], [*batch.schema.names, "decoded"]
             )
 
+    return run
+
+
+def _texts(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, str]:
+    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    return rows, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>"
+
+
+def encode(
+    docs: DataFrame, vocabulary: Broadcast, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """(doc_id, ids) of every row: the whole text's token ids.
+
+    A null or empty text has an empty list.  Ids may be null or repeated; other
+    columns are ignored.
+    """
+    rows, schema = _texts(docs, id_column, text_column)
+    return rows.mapInArrow(_encoder(vocabulary), schema)
+
+
+def decode(tokens: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """``tokens`` with ``decoded``, the bytes its ``ids`` stand for (null ids: none)."""
     tokens = tokens.drop("decoded")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema)
-    return tokens.mapInArrow(run, f"{schema}, decoded binary")
+    return tokens.mapInArrow(_decoder(vocabulary), f"{schema}, decoded binary")
+
+
+def round_trip(
+    docs: DataFrame, vocabulary: Broadcast, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """``decode(encode(docs))`` in one pass: (doc_id, ids, decoded)."""
+    encoder, decoder = _encoder(vocabulary), _decoder(vocabulary)
+    rows, schema = _texts(docs, id_column, text_column)
+    return rows.mapInArrow(lambda batches: decoder(encoder(batches)), f"{schema}, decoded binary")

@@ -71,8 +71,7 @@ def masked_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str
 def byte_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: byte-level BPE ids, and what they decode to, as digests."""
     vocabulary = byte_bpe.load_vocabulary(spark, tokenizer_path(tokenizer_dir, BYTE_RANKS))
-    ids = byte_bpe.encode(_table(spark, tables_dir, "documents"), vocabulary)
-    return byte_bpe.decode(ids, vocabulary).select(
+    return byte_bpe.round_trip(_table(spark, tables_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),

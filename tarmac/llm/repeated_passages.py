@@ -27,6 +27,7 @@ from tarmac.llm import arrays
 MINIMISER_WORDS = 2
 BUCKET_BYTES = 4 << 20
 PORTION_BYTES = 6 << 20
+SLICE_BYTES = 2 << 20  # of documents; more settles more repeats before anything is shuffled
 
 _U = np.uint64
 _PACKED = "bucket long, part int, size int, packed binary"
@@ -148,7 +149,7 @@ def _cut(words: int, buckets: int):
     """Settle each slice of documents and pack its open windows for their buckets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches):
+        for batch in arrays.slices(batches, size=SLICE_BYTES):
             doc = batch.column("doc_id").to_numpy(zero_copy_only=False)
             text, bounds = _normal(*arrays.utf8(batch.column("text")))
             still, minimiser, ranges = _settle(Runs(text, bounds, doc, np.zeros(len(doc), np.int64)), words)
