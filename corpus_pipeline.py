@@ -43,8 +43,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document, and the text they decode to."""
     vocabulary = byte_bpe.load_vocabulary(spark, tokenizer_path(None, BYTE_RANKS))
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
-    return decoded.select(
+    return byte_bpe.round_trip(docs, vocabulary).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
         F.col("decoded").cast("string").alias("text"),
     )
