@@ -28,7 +28,7 @@ def _col(c: Column | str) -> Column:
 
 def airport_code(c: Column | str) -> Column:
     """Airport code with surrounding white space removed, upper-cased."""
-    return F.upper(F.trim(_col(c)))
+    return F.upper(F.btrim(_col(c), F.lit(" \t\n\x0b\x0c\r")))
 
 
 def calendar_date(year: Column | str, month: Column | str, day: Column | str) -> Column:

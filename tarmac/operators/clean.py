@@ -28,17 +28,12 @@ from tarmac.functions.columns import (
     calendar_date,
     month_day_year,
 )
-from tarmac.operators.sizing import bounded_broadcast
 from tarmac.sources.schemas import FLIGHT_COLUMNS
 
 INCOMPLETE = "incomplete"
 CANCELLED = "cancelled"
 OTHER_AIRPORT = "other_airport"
 
-# Normals hold one row per airport and month; a few thousand rows at most.
-NORMALS_MAX_ROWS = 100_000
-
-
 def _flight_date() -> Column:
     return calendar_date("year", "month", "day_of_month")
 
@@ -162,7 +157,7 @@ def weather_rejects(weather: DataFrame) -> DataFrame:
 
 def normals_lookup(normals: DataFrame) -> DataFrame:
     """Normals keyed by normalized airport and month, ready to broadcast."""
-    return bounded_broadcast(
+    return F.broadcast(
         normals.select(
             airport_code("airport").alias("n_airport"),
             F.col("month").alias("n_month"),
@@ -171,9 +166,7 @@ def normals_lookup(normals: DataFrame) -> DataFrame:
             F.col("min_temp").alias("n_min_temp"),
             F.col("precip").alias("n_precip"),
             F.col("snow").alias("n_snow"),
-        ),
-        NORMALS_MAX_ROWS,
-        "climate normals",
+        )
     )
 
 

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import STUDY_AIRPORTS, TEST_YEAR, TRAIN_YEAR
-from tarmac.operators.sizing import bounded_broadcast
 from tarmac.functions.columns import (
     distance_bucket,
     model_label,
@@ -33,10 +32,6 @@ from tarmac.functions.columns import (
     variant_label,
 )
 
-# Weather holds at most one row per station and day (plus re-reports): even
-# every US airport over a decade stays well under this bound.
-WEATHER_MAX_ROWS = 5_000_000
-
 FEATURE_COLUMNS = (
     "flight_date",
     "airport",
@@ -67,10 +62,8 @@ def flight_weather_features(
         "arr_delay",
         "distance",
     )
-    weather = bounded_broadcast(
-        clean_weather.where(F.col("airport").isin(codes)).withColumnRenamed("obs_date", "flight_date"),
-        WEATHER_MAX_ROWS,
-        "weather rows",
+    weather = (
+        clean_weather.where(F.col("airport").isin(codes)).withColumnRenamed("obs_date", "flight_date")
     )
     joined = flights.join(weather, ["airport", "flight_date"])
     return joined.select(
@@ -103,13 +96,11 @@ def weather_join_coverage(
     flights = clean_flights.where(F.col("origin").isin(codes)).select(
         F.col("origin").alias("airport"), "flight_date"
     )
-    days = bounded_broadcast(
+    days = (
         clean_weather.where(F.col("airport").isin(codes))
         .select("airport", F.col("obs_date").alias("flight_date"))
         .distinct()
-        .withColumn("has_weather", F.lit(1)),
-        WEATHER_MAX_ROWS,
-        "weather days",
+        .withColumn("has_weather", F.lit(1))
     )
     return (
         flights.join(days, ["airport", "flight_date"], "left")

@@ -22,8 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import airport_code, first_word_number
-from tarmac.operators.clean import NORMALS_MAX_ROWS
-from tarmac.operators.sizing import bounded_broadcast
 
 OK = "ok"
 MISSING_FIELD = "missing_field"
@@ -48,10 +46,8 @@ def distinct_requests(requests: DataFrame, cols) -> DataFrame:
 
 
 def _normal_airports(normals: DataFrame) -> DataFrame:
-    return bounded_broadcast(
-        normals.select(airport_code("airport").alias("known_airport")).distinct(),
-        NORMALS_MAX_ROWS,
-        "airports with normals",
+    return F.broadcast(
+        normals.select(airport_code("airport").alias("known_airport")).distinct()
     )
 
 
@@ -97,11 +93,6 @@ def parse_forecast(periods: DataFrame) -> DataFrame:
     ).distinct()
 
 
-# Forecast lookups hold a dozen periods per ZIP code; there are about 42,000
-# US ZIP codes, so even a snapshot for every one stays under this bound.
-FORECAST_MAX_ROWS = 5_000_000
-
-
 def _period() -> Column:
     return F.struct("period_no", "wind", "temperature", "short_forecast")
 
@@ -112,19 +103,15 @@ def match_forecast(requests: DataFrame, parsed: DataFrame) -> DataFrame:
     First period on the flight date for the ZIP code, else the ZIP code's
     last period (``forecast_matched`` false), else nothing.
     """
-    first_of_day = bounded_broadcast(
+    first_of_day = (
         parsed.groupBy("zip", "forecast_date")
         .agg(F.min_by(_period(), F.col("period_no")).alias("day_period"))
-        .withColumnRenamed("zip", "d_zip"),
-        FORECAST_MAX_ROWS,
-        "forecast days",
+        .withColumnRenamed("zip", "d_zip")
     )
-    last_of_zip = bounded_broadcast(
+    last_of_zip = (
         parsed.groupBy("zip")
         .agg(F.max_by(_period(), F.col("period_no")).alias("last_period"))
-        .withColumnRenamed("zip", "l_zip"),
-        FORECAST_MAX_ROWS,
-        "forecast ZIP codes",
+        .withColumnRenamed("zip", "l_zip")
     )
     reqs = distinct_requests(
         requests, ["request_id", "airport", "zip", "flight_date", "distance"]
@@ -158,15 +145,13 @@ def forecast_precipitation(matched: DataFrame, normals: DataFrame) -> DataFrame:
     normal is needed: an airport without normals gives 0.0, a NULL normal or
     a NULL flight date gives NULL.  A NULL summary gives NULL for both.
     """
-    lookup = bounded_broadcast(
+    lookup = F.broadcast(
         normals.select(
             airport_code("airport").alias("n_airport"),
             F.col("month").alias("n_month"),
             F.col("precip").alias("n_precip"),
             F.col("snow").alias("n_snow"),
-        ),
-        NORMALS_MAX_ROWS,
-        "climate normals",
+        )
     )
     known = _normal_airports(normals)
     rows = matched.join(

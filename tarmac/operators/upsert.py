@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from tarmac import STUDY_AIRPORTS
 from tarmac.operators.clean import flight_key_columns, kept_flights
-from tarmac.operators.sizing import bounded_broadcast
 
 KEY = ("flight_date", "carrier", "flight_number", "origin", "dest", "crs_dep_time")
 VALUES = ("dep_delay", "arr_delay", "distance", "loaded_at")
@@ -87,13 +86,11 @@ def merge_flights(
     """
     incoming = keyed_flights(records, airports)
     if table_exists(spark, table_path):
-        months = bounded_broadcast(
+        months = F.broadcast(
             incoming.select(
                 F.year("flight_date").alias("flight_year"),
                 F.month("flight_date").alias("flight_month"),
-            ).distinct(),
-            100_000,
-            "touched months",
+            ).distinct()
         )
         current = spark.read.parquet(table_path).join(months, list(PARTITIONS), "left_semi")
         # Checkpointed so the write below never reads the files it replaces.

@@ -15,8 +15,8 @@ from pyspark.storagelevel import StorageLevel
 
 from tarmac import STUDY_AIRPORTS, WIDE_AIRPORTS
 from tarmac.operators import clean, features, forecast, models, profile, reports, scoring
-from tarmac.plans import jobs, regression, stages, training
-from tarmac.session import output_dir
+from tarmac.plans import jobs, regression, stages, training, views
+from tarmac.session import lasting_dir, output_dir
 from tarmac.sources import sinks, tables
 from tarmac.sources.schemas import SCORING_VALUES
 from tarmac.streaming import jobs as streams
@@ -165,13 +165,15 @@ def month_delayed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def month_delayed_for_airport(
     spark: SparkSession, tables_dir: str, airport: str = "ORD"
 ) -> DataFrame:
-    code = airport.strip().upper()
-    df = reports.month_delayed_for_airport(
-        stages.flight_weather_features(spark, tables_dir), code
-    )
-    return _published(spark, tables_dir, f"month_delays_{code.lower()}", df).orderBy(
-        F.desc("delayed"), "month"
-    )
+    """Delayed departures per month of ``airport``; a table is published for every study airport."""
+    chosen = airport.strip().upper()
+    out = output_dir(spark, tables_dir, "month_delays")
+    sinks.write_parquet(reports.month_delayed(stages.flight_weather_features(spark, tables_dir)), out)
+    counts = spark.read.parquet(out)
+    for code in sorted({*STUDY_AIRPORTS, chosen}):
+        one = counts.where(F.col("airport") == code)
+        _published(spark, tables_dir, f"month_delays_{code.lower()}", one)
+    return spark.table(f"month_delays_{chosen.lower()}").orderBy(F.desc("delayed"), "month")
 
 
 def month_delay_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,6 +213,13 @@ def publish_delay_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def sql_over_features(
+    spark: SparkSession, tables_dir: str, sql: str = views.DISTANCE_DELAYS_BY_AIRPORT
+) -> DataFrame:
+    """An analyst's own SQL over the feature rows; by default, delays by airport and distance."""
+    return views.sql_report(spark, stages.flight_weather_features(spark, tables_dir), sql)
+
+
 # ---------------------------------------------------------------- profiling
 
 
@@ -456,51 +465,42 @@ def delay_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stream_dirs(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
-    base = output_dir(spark, tables_dir, "streams", name)
+    """Output and progress of a stream; a later application goes on from them."""
+    base = lasting_dir(spark, tables_dir, "streams", name)
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def _landed(spark: SparkSession, tables_dir: str, what: str, land) -> str:
-    """Landing folder of the stored table ``what``, written once.
-
-    Later runs find it complete and leave it alone, so a stream restarted
-    over it sees no new files and its output stays as it was.
-    """
-    path = output_dir(spark, tables_dir, "streams", "landing", what)
-    if not sinks.is_complete(spark, path):
-        land(spark, tables_dir, path)
-    return path
+def _files(tables_dir: str, name: str) -> str:
+    """A pattern for a table's files, which a file stream takes for one file as for a folder."""
+    return f"{tables_dir}/{name}.parque[t]"
 
 
 def stream_clean_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    landing = _landed(spark, tables_dir, "flights", streams.land_flights)
     out, ckpt = _stream_dirs(spark, tables_dir, "clean_flights")
-    streams.stream_clean_flights(spark, landing, out, ckpt, max_files=24)
+    streams.stream_clean_flights(spark, _files(tables_dir, "flight_records"), out, ckpt, max_files=24)
     return spark.read.parquet(out)
 
 
 def stream_airport_delay_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    landing = _landed(spark, tables_dir, "flights", streams.land_flights)
     out, ckpt = _stream_dirs(spark, tables_dir, "airport_delay_pct")
     streams.stream_airport_delay_pct(
         spark,
-        landing,
+        _files(tables_dir, "flight_records"),
         tables.read_weather_daily(spark, tables_dir),
         tables.read_climate_normals(spark, tables_dir),
         out,
         ckpt,
         max_files=24,
     )
-    return spark.read.parquet(out).select("airport", "flights", "delayed", "delay_pct")
+    return streams.current_totals(spark, out).select("airport", "flights", "delayed", "delay_pct")
 
 
 def stream_request_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    landing = _landed(spark, tables_dir, "requests", streams.land_requests)
     model = training.saved_models(spark, tables_dir, (models.LOGISTIC,))[models.LOGISTIC]
     out, ckpt = _stream_dirs(spark, tables_dir, "request_verdicts")
     streams.stream_request_verdicts(
         spark,
-        landing,
+        _files(tables_dir, "delay_requests"),
         tables.read_forecast_periods(spark, tables_dir),
         tables.read_climate_normals(spark, tables_dir),
         model,

@@ -1,8 +1,8 @@
 WITH flights AS (
   SELECT *,
          TRY_CAST(printf('%04d-%02d-%02d', year, month, day_of_month) AS DATE) AS flight_date,
-         upper(trim(origin)) AS origin_n,
-         upper(trim(dest)) AS dest_n
+         upper(trim(origin, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS origin_n,
+         upper(trim(dest, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS dest_n
   FROM flight_records
 ),
 judged AS (
@@ -24,7 +24,7 @@ clean_flights AS (
 ),
 parsed_weather AS (
   SELECT *,
-         upper(trim(airport)) AS airport_n,
+         upper(trim(airport, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS airport_n,
          CASE WHEN regexp_full_match(obs_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}') THEN
            TRY_CAST(printf('20%s-%02d-%02d', split_part(obs_date, '/', 3),
                            CAST(split_part(obs_date, '/', 1) AS INTEGER),
@@ -33,7 +33,7 @@ parsed_weather AS (
   FROM weather_daily
 ),
 normals AS (
-  SELECT upper(trim(airport)) AS n_airport, month AS n_month, avg_wind AS n_avg_wind,
+  SELECT upper(trim(airport, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS n_airport, month AS n_month, avg_wind AS n_avg_wind,
          max_temp AS n_max_temp, min_temp AS n_min_temp, precip AS n_precip, snow AS n_snow
   FROM climate_normals
 ),

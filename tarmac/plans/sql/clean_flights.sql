@@ -1,8 +1,8 @@
 WITH flights AS (
   SELECT *,
          TRY_CAST(printf('%04d-%02d-%02d', year, month, day_of_month) AS DATE) AS flight_date,
-         upper(trim(origin)) AS origin_n,
-         upper(trim(dest)) AS dest_n
+         upper(trim(origin, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS origin_n,
+         upper(trim(dest, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS dest_n
   FROM flight_records
 ),
 judged AS (

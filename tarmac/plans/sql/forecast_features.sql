@@ -6,7 +6,7 @@ WITH parsed AS (
   FROM forecast_periods
 ),
 requests AS (
-  SELECT DISTINCT request_id, upper(trim(airport)) AS airport, zip, flight_date, distance
+  SELECT DISTINCT request_id, upper(trim(airport, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS airport, zip, flight_date, distance
   FROM delay_requests
 ),
 first_of_day AS (SELECT zip, forecast_date, min(period_no) AS pn FROM parsed GROUP BY 1, 2),
@@ -22,10 +22,10 @@ matched AS (
   LEFT JOIN parsed p ON p.zip = r.zip AND p.period_no = coalesce(d.pn, l.pn)
 ),
 normals AS (
-  SELECT upper(trim(airport)) AS n_airport, month AS n_month, precip AS n_precip, snow AS n_snow
+  SELECT upper(trim(airport, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS n_airport, month AS n_month, precip AS n_precip, snow AS n_snow
   FROM climate_normals
 ),
-known AS (SELECT DISTINCT upper(trim(airport)) AS k_airport FROM climate_normals),
+known AS (SELECT DISTINCT upper(trim(airport, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS k_airport FROM climate_normals),
 estimated AS (
   SELECT m.*,
          CASE WHEN m.short_forecast IS NULL THEN NULL

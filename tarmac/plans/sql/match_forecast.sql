@@ -6,7 +6,7 @@ WITH parsed AS (
   FROM forecast_periods
 ),
 requests AS (
-  SELECT DISTINCT request_id, upper(trim(airport)) AS airport, zip, flight_date, distance
+  SELECT DISTINCT request_id, upper(trim(airport, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS airport, zip, flight_date, distance
   FROM delay_requests
 ),
 first_of_day AS (SELECT zip, forecast_date, min(period_no) AS pn FROM parsed GROUP BY 1, 2),

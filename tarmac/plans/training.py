@@ -24,12 +24,13 @@ from pyspark.storagelevel import StorageLevel
 from tarmac import STUDY_AIRPORTS
 from tarmac.operators import models as m
 from tarmac.plans import jobs
-from tarmac.session import output_dir
+from tarmac.session import lasting_dir, output_dir
 from tarmac.sources import sinks
 
 
 def analysis_dir(spark: SparkSession, tables_dir: str) -> str:
-    return output_dir(spark, tables_dir, "analysis")
+    """Where the analysis job leaves its models, for any later application."""
+    return lasting_dir(spark, tables_dir, "analysis")
 
 
 def model_path(out_dir: str, name: str) -> str:
@@ -80,8 +81,13 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def analyze_and_train(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Run the whole analysis; returns the stored model comparison."""
+def analyze_and_train(spark: SparkSession, tables_dir: str, models_dir: str) -> DataFrame:
+    """Run the whole analysis; returns the stored model comparison.
+
+    Models go to ``models_dir`` and replace earlier ones; all else goes to a
+    folder of this run.
+    """
+    out_dir = output_dir(spark, tables_dir, "analysis")
     features_dir = os.path.join(out_dir, "features")
     jobs.store_features(spark, tables_dir, features_dir)
     features = jobs.read_features(spark, features_dir)
@@ -103,7 +109,7 @@ def analyze_and_train(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
         try:
             fitted = fit_models(train)
             for name in m.SAVED_MODELS:
-                save_model(fitted[name], model_path(out_dir, name))
+                save_model(fitted[name], model_path(models_dir, name))
             sinks.write_parquet(m.compare(test_predictions(fitted, test)), metrics_path)
         finally:
             train.unpersist()
@@ -113,10 +119,11 @@ def analyze_and_train(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
 
 
 def saved_models(spark: SparkSession, tables_dir: str, names=m.SAVED_MODELS) -> dict:
-    """The models the analysis job saved for these tables, training them if absent."""
+    """The models the analysis job saved for these tables, training them if there are none.
+
+    Only a missing model starts a training; any other failure to load is raised.
+    """
     out = analysis_dir(spark, tables_dir)
-    try:
-        return {name: load_model(model_path(out, name)) for name in names}
-    except Exception:
+    if not all(sinks.is_complete(spark, f"{model_path(out, name)}/metadata") for name in names):
         analyze_and_train(spark, tables_dir, out)
-        return {name: load_model(model_path(out, name)) for name in names}
+    return {name: load_model(model_path(out, name)) for name in names}

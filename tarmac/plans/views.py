@@ -1,11 +1,10 @@
 """SQL access to the feature rows.
 
-Analysts often want their own delay reports in SQL.  ``register_feature_views``
-exposes the labelled flight-weather rows as temporary views -- plain, with
-the month name, and with the distance bucket -- so ``spark.sql`` runs over
-exactly the rows the built-in reports use.  The views are lazy: each SQL
-query is planned by Catalyst together with the feature join, so filters in
-the SQL still reach the Parquet scans.
+Analysts often want their own delay reports in SQL.  Three temporary views show
+the rows that the built-in reports use: ``data`` (without the month),
+``monthdata`` (with it) and ``rangedata`` (``data`` with the distance bucket, null
+outside the buckets).  They are lazy: Catalyst plans each SQL query together with
+the feature join, so its filters still reach the Parquet scans.
 """
 
 from __future__ import annotations
@@ -14,19 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators.reports import with_bucket
 
+DISTANCE_DELAYS_BY_AIRPORT = """
+SELECT airport, dist_bucket, count(*) AS flights, sum(CAST(label AS BIGINT)) AS delayed,
+       100.0D * sum(CAST(label AS BIGINT)) / count(*) AS delay_pct
+FROM rangedata
+WHERE dist_bucket IS NOT NULL
+GROUP BY airport, dist_bucket
+"""
+
 
-def register_feature_views(features: DataFrame, prefix: str = "delay") -> list[str]:
-    """Register ``<prefix>_features``, ``<prefix>_by_month``, ``<prefix>_by_distance``."""
-    names = [f"{prefix}_features", f"{prefix}_by_month", f"{prefix}_by_distance"]
-    features.createOrReplaceTempView(names[0])
-    features.select("airport", "month", "label", "flight_date").createOrReplaceTempView(names[1])
-    with_bucket(features).select("airport", "dist_bucket", "label", "distance").createOrReplaceTempView(
-        names[2]
-    )
-    return names
+def register_feature_views(features: DataFrame) -> list[str]:
+    """Register ``data``, ``monthdata`` and ``rangedata``, replacing views of these names."""
+    data = features.drop("month")
+    shown = {"data": data, "monthdata": features, "rangedata": with_bucket(data)}
+    for name, rows in shown.items():
+        rows.createOrReplaceTempView(name)
+    return list(shown)
 
 
-def sql_report(spark: SparkSession, features: DataFrame, sql: str, prefix: str = "delay") -> DataFrame:
+def sql_report(spark: SparkSession, features: DataFrame, sql: str) -> DataFrame:
     """Run ``sql`` against freshly registered feature views."""
-    register_feature_views(features, prefix)
+    register_feature_views(features)
     return spark.sql(sql)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Weather and forecast lookups are broadcast while they are this small.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
 }
 
 
@@ -49,13 +53,23 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _tables_folder(spark: SparkSession, tables_dir: str) -> str:
+    """Folder for everything made from the tables in ``tables_dir``, in any application."""
+    path = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
+    tag = hashlib.sha1(path.encode()).hexdigest()[:12]
+    return f"{shared_folder(spark)}/tarmac/{tag}"
+
+
 def output_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
-    """Folder for one job's output over the tables in ``tables_dir``.
+    """A new folder for one run's output over the tables in ``tables_dir``.
 
-    Outputs are grouped by Spark application, then by input folder (a digest
-    of its path), so runs and inputs never collide.  Jobs that must resume
-    across applications, such as streams, take explicit paths instead.
+    No two calls get the same folder, so a result stays readable while later
+    runs write theirs.  Folders under ``runs`` are never read again by other
+    runs; delete old ones by age.
     """
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    app = spark.sparkContext.applicationId
-    return os.path.join(shared_folder(spark), "tarmac", app, tag, *parts)
+    return "/".join([_tables_folder(spark, tables_dir), "runs", uuid.uuid4().hex, *parts])
+
+
+def lasting_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """The folder in which later applications find saved models and stream progress."""
+    return "/".join([_tables_folder(spark, tables_dir), "lasting", *parts])

@@ -50,6 +50,8 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a job's output at ``path`` was committed (its _SUCCESS marker exists)."""
     try:
         spark.read.text(f"{path}/_SUCCESS").schema
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
     return True

@@ -1,8 +1,7 @@
 """Incremental jobs on Structured Streaming.
 
-Raw records arrive as files in a landing folder (one folder per monthly
-on-time file, one per day of requests).  Each job reads that folder as a
-stream, applies the same operators as the batch jobs, and records its
+Raw records arrive as Parquet files at a path (a folder or a pattern).  Each
+job reads them as a stream, applies the same operators as the batch jobs, and records its
 progress in a checkpoint folder under the shared checkpoint directory:
 
 * ``stream_clean_flights`` -- stateless cleaning appended to a Parquet file
@@ -35,29 +34,24 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac import STUDY_AIRPORTS
 from tarmac.functions.columns import percent, report_label
 from tarmac.operators import clean, forecast, scoring
-from tarmac.operators.features import WEATHER_MAX_ROWS
-from tarmac.operators.sizing import bounded_broadcast
 from tarmac.sources import schemas, sinks, tables
 
 
-def flight_stream(spark: SparkSession, landing_dir: str, max_files: int) -> DataFrame:
-    """Raw flight records arriving as Parquet files under ``landing_dir``.
+def _file_stream(spark: SparkSession, path: str, declared, max_files: int) -> DataFrame:
+    """Rows of the Parquet files at ``path``, now and later, with the declared columns."""
+    stored = spark.read.parquet(path).schema
+    files = spark.readStream.schema(stored).option("maxFilesPerTrigger", max_files).parquet(path)
+    return tables.conform(files, declared)
 
-    Folders named ``source_file=<name>`` fill the ``source_file`` column.
-    """
-    return (
-        spark.readStream.schema(schemas.FLIGHT_RECORDS)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(landing_dir)
-    )
 
+def flight_stream(spark: SparkSession, path: str, max_files: int) -> DataFrame:
+    """Raw flight records, as their files arrive."""
+    return _file_stream(spark, path, schemas.FLIGHT_RECORDS, max_files)
 
-def request_stream(spark: SparkSession, landing_dir: str, max_files: int) -> DataFrame:
-    return (
-        spark.readStream.schema(schemas.DELAY_REQUESTS)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(landing_dir)
-    )
+
+def request_stream(spark: SparkSession, path: str, max_files: int) -> DataFrame:
+    """Delay-check requests, as their files arrive."""
+    return _file_stream(spark, path, schemas.DELAY_REQUESTS, max_files)
 
 
 def _run(writer, trigger: dict | None) -> StreamingQuery:
@@ -114,12 +108,10 @@ def stream_airport_delay_pct(
         .where(F.col("origin").isin(codes))
         .select(F.col("origin").alias("airport"), "flight_date", "dep_delay")
     )
-    days = bounded_broadcast(
+    days = (
         clean.clean_weather(weather, normals)
         .where(F.col("airport").isin(codes))
-        .select("airport", F.col("obs_date").alias("flight_date")),
-        WEATHER_MAX_ROWS,
-        "weather rows",
+        .select("airport", F.col("obs_date").alias("flight_date"))
     )
     totals = (
         flights.join(days, ["airport", "flight_date"])
@@ -131,8 +123,10 @@ def stream_airport_delay_pct(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        # A folder for each batch: totals that someone still reads are not replaced.
         sinks.write_parquet(
-            batch.withColumn("delay_pct", percent(F.col("delayed"), F.col("flights"))), out_dir
+            batch.withColumn("delay_pct", percent(F.col("delayed"), F.col("flights"))),
+            f"{out_dir}/batch={batch_id}",
         )
 
     writer = (
@@ -143,6 +137,13 @@ def stream_airport_delay_pct(
     return _run(writer, trigger)
 
 
+def current_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The totals after the last batch of :func:`stream_airport_delay_pct`."""
+    totals = spark.read.parquet(out_dir)
+    last = totals.agg(F.max("batch")).first()[0]
+    return totals.where(F.col("batch") == last).drop("batch")
+
+
 # ---------------------------------------------------------------- requests
 
 
@@ -170,24 +171,3 @@ def stream_request_verdicts(
         .option("checkpointLocation", checkpoint_dir)
     )
     return _run(writer, trigger)
-
-
-# ----------------------------------------------------------------- landing
-
-
-def land_requests(spark: SparkSession, tables_dir: str, landing_dir: str) -> None:
-    """Land the stored requests one folder per day of receipt."""
-    sinks.write_parquet(
-        tables.read_delay_requests(spark, tables_dir).withColumn(
-            "received_day", F.to_date("received_at")
-        ),
-        landing_dir,
-        partition_by=["received_day"],
-    )
-
-
-def land_flights(spark: SparkSession, tables_dir: str, landing_dir: str) -> None:
-    """Land the stored flight records one folder per monthly source file."""
-    sinks.write_parquet(
-        tables.read_flight_records(spark, tables_dir), landing_dir, partition_by=["source_file"]
-    )

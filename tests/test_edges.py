@@ -234,7 +234,7 @@ def test_sql_over_feature_views(spark, sf_small):
     got = sql_report(
         spark,
         feats,
-        "SELECT airport, 100.0 * sum(label) / count(*) AS delay_pct FROM delay_features "
+        "SELECT airport, 100.0 * sum(label) / count(*) AS delay_pct FROM data "
         "GROUP BY airport ORDER BY delay_pct DESC, airport",
     ).collect()
     want = r.airport_delay_pct(feats).collect()

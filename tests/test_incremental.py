@@ -60,7 +60,7 @@ def test_stream_totals_equal_batch_reports(spark, scratch, sf_small, records, so
     streams.stream_airport_delay_pct(spark, landing, weather, normals, out, ckpt, max_files=4)
     land_files(spark, records, landing, source_files[third:])
     streams.stream_airport_delay_pct(spark, landing, weather, normals, out, ckpt, max_files=7)
-    got = {r["airport"]: (r["flights"], r["delayed"], round(r["delay_pct"], 9)) for r in spark.read.parquet(out).collect()}
+    got = {r["airport"]: (r["flights"], r["delayed"], round(r["delay_pct"], 9)) for r in streams.current_totals(spark, out).collect()}
     batch = reports.airport_counts(stages.flight_weather_features(spark, sf_small)).collect()
     want = {r["airport"]: (r["flights"], r["delayed"], round(r["delay_pct"], 9)) for r in batch}
     assert got == want
@@ -69,7 +69,9 @@ def test_stream_totals_equal_batch_reports(spark, scratch, sf_small, records, so
 def test_stream_verdicts_answer_each_request_once(spark, scratch, sf_small):
     landing, sink, ckpt = (fresh(scratch, n) for n in ("landing", "sink", "ckpt"))
     requests = tables.read_delay_requests(spark, sf_small)
-    streams.land_requests(spark, sf_small, landing)
+    sinks.write_parquet(
+        requests.withColumn("received_day", F.to_date("received_at")), landing, partition_by=["received_day"]
+    )
     model = training.saved_models(spark, sf_small, (models.LOGISTIC,))[models.LOGISTIC]
     periods = tables.read_forecast_periods(spark, sf_small)
     normals = tables.read_climate_normals(spark, sf_small)

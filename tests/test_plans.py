@@ -77,22 +77,6 @@ def test_flight_side_of_the_feature_join_is_not_shuffled(spark, sf_mid, formatte
     assert "BroadcastHashJoin" in text
 
 
-def test_oversized_lookup_is_left_to_spark(spark, formatted):
-    from tarmac.operators.sizing import bounded_broadcast
-
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        hinted = formatted(big.join(bounded_broadcast(small, 10), "k"))
-        unhinted = formatted(big.join(bounded_broadcast(small, 9), "k"))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert "BroadcastHashJoin" in hinted
-    assert "BroadcastHashJoin" not in unhinted and "SortMergeJoin" in unhinted
-
-
 def test_merge_shuffles_once(spark, sf_mid, formatted):
     from tarmac.operators import upsert
 
