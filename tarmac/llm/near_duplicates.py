@@ -23,6 +23,7 @@ from tarmac.llm.storage import stored
 
 BANDS = 40
 BAND_BINS = 6
+BLOCK_DOCS = 200
 
 _U = np.uint64
 
@@ -145,6 +146,70 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     )
 
 
+def _compare_block(words: int, percent: int):
+    """Links between a block's asking texts and all its texts."""
+
+    def run(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        texts = block.column("text").combine_chunks()
+        hashes, bounds = shingle_sets(*arrays.utf8(texts), words)
+        doc = block.column("doc_id").to_numpy()
+        size = np.diff(bounds)
+        distinct, which = np.unique(hashes, return_inverse=True)
+        links = [np.zeros((0, 2), np.int64)]
+        for i in np.flatnonzero(block.column("asks").to_numpy(zero_copy_only=False)):
+            own = np.zeros(len(distinct), np.int64)
+            own[which[bounds[i] : bounds[i + 1]]] = 1
+            common = np.diff(np.concatenate([[0], np.cumsum(own[which])])[bounds])
+            similar = 100 * common >= percent * (size + size[i] - common)
+            found = doc[similar & (size > 0) & (doc != doc[i])]
+            links.append(np.stack([np.minimum(found, doc[i]), np.maximum(found, doc[i])], 1))
+        pairs = np.concatenate(links)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return run
+
+
+def _compared_in_blocks(
+    outside: DataFrame, placed: DataFrame, texts: DataFrame, words: int, percent: int
+) -> DataFrame:
+    """Links of documents left outside a group with its members and with each other.
+
+    ``outside`` has (largest, doc_id): a group and a document to compare with it.
+    Both sides are cut into blocks, and every block of one meets every block of the
+    other, so a text travels once for each block it meets, not for each text.
+    """
+    members = (
+        placed.select(F.col("component").alias("largest"), F.col("rep").alias("doc_id"))
+        .distinct()
+        .join(outside.select("largest").distinct(), "largest", "left_semi")
+    )
+    both = outside.withColumn("asks", F.lit(True)).unionByName(members.withColumn("asks", F.lit(False)))
+    blocks = both.groupBy("largest").agg(
+        (1 + F.count_if("asks") / BLOCK_DOCS).cast("int").alias("asking"),
+        (1 + F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("asked"),
+    )
+    # Asking documents are asked too: two of them can be linked with each other.
+    everyone = outside.withColumn("asks", F.lit(False)).unionByName(both)
+    place = F.xxhash64("doc_id")
+    row = F.when(F.col("asks"), F.array(F.pmod(place, "asking"))).otherwise(
+        F.sequence(F.lit(0), F.col("asking") - 1).cast("array<bigint>")
+    )
+    column = F.when(~F.col("asks"), F.array(F.pmod(place, "asked"))).otherwise(
+        F.sequence(F.lit(0), F.col("asked") - 1).cast("array<bigint>")
+    )
+    return (
+        everyone.join(blocks, "largest")
+        .join(texts, "doc_id")
+        .withColumn("row", F.explode(row))
+        .withColumn("column", F.explode(column))
+        .select("largest", "row", "column", "doc_id", "asks", "text")
+        .groupBy("largest", "row", "column")
+        .applyInArrow(_compare_block(words, percent), "a long, b long")
+        .distinct()
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -164,10 +229,10 @@ def near_duplicates(
 
     Documents with equal shingle sets are first folded into one, so thousands
     of exact copies cost one row.  Then every bucket links its members to one
-    centre.  Members that stay in other groups than most of their bucket are
-    finally compared with the bucket's members outside their own group, unless
-    the shingles they share with anyone are too few for a link.  So no link
-    between two texts that share a bucket is lost.  With the default bands
+    centre.  Members that stay outside their bucket's largest group are finally
+    compared with all of that group and with each other, in blocks, unless the
+    shingles they share with anyone are too few for a link.  So no link between
+    two texts that share a bucket is lost.  With the default bands
     two documents at a similarity of 0.8 share none in about 5 of a million
     cases.
     """
@@ -231,7 +296,7 @@ def near_duplicates(
         .where("groups > 1")
         .select("key", F.col("largest.component").alias("largest"))
     )
-    apart = placed.join(split, "key").checkpoint()
+    apart = placed.join(split, "key").select("rep", "n_shingles", "component", "largest").distinct().checkpoint()
     # Shingles that no other of these documents has can't be common to two of them.
     own = apart.select(F.col("rep").alias("doc_id")).distinct()
     lone = (
@@ -243,25 +308,15 @@ def near_duplicates(
         .groupBy("rep")
         .agg(F.count(F.lit(1)).alias("lone"))
     )
-    apart = apart.join(lone, "rep", "left").withColumn(
-        "shared", F.col("n_shingles") - F.coalesce("lone", F.lit(0))
-    ).checkpoint()
-    outside = apart.where("component != largest").select(
-        "key", F.col("rep").alias("x"), F.col("component").alias("x_group"),
-        F.col("n_shingles").alias("x_shingles"), F.col("shared").alias("x_shared"),
-    )
-    rest = (
-        outside.join(
-            apart,
-            (outside["key"] == apart["key"])
-            & F.expr("component != x_group and (component = largest or rep > x)")
-            & possible("n_shingles", "x_shingles", F.least("shared", "x_shared")),
-        )
-        .select(F.least("rep", "x").alias("a"), F.greatest("rep", "x").alias("b"))
+    shared = F.col("n_shingles") - F.coalesce("lone", F.lit(0))
+    outside = (
+        apart.where("component != largest")
+        .join(lone, "rep", "left")
+        .where(shared * 100 >= F.col("n_shingles") * percent)
+        .select("largest", F.col("rep").alias("doc_id"))
         .distinct()
-        .join(stars, ["a", "b"], "left_anti")
     )
-    late = _confirmed(rest, texts, words, percent).checkpoint()
+    late = _compared_in_blocks(outside, placed, texts, words, percent).checkpoint()
     if not late.isEmpty():
         groups = components(links.union(late))
 
