@@ -30,6 +30,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +50,9 @@ VARIANT_FEATURES = (
     "distance",
 )
 
+# What is known of a flight before it leaves.
+CHANCE_FEATURES = ("avg_wind", "precip", "snow", "max_temp", "min_temp", "distance")
+
 LOGISTIC = "logistic_regression"
 SVM = "linear_svm"
 TREE = "decision_tree"
@@ -143,12 +147,12 @@ def _outputs(est):
     return est.setPredictionCol(_PRED).setRawPredictionCol(_RAW)
 
 
-def logistic_pipeline(feature_cols: Sequence[str] = FEATURES) -> Pipeline:
-    """Logistic regression, no intercept, no penalty, fitted by L-BFGS."""
+def logistic_pipeline(feature_cols: Sequence[str] = FEATURES, intercept: bool = False) -> Pipeline:
+    """Logistic regression without penalty, fitted by L-BFGS."""
     lr = LogisticRegression(
         featuresCol=_VEC,
         labelCol="label",
-        fitIntercept=False,
+        fitIntercept=intercept,
         regParam=0.0,
         elasticNetParam=0.0,
         maxIter=500,
@@ -269,6 +273,15 @@ def score(model: PipelineModel, df: DataFrame, out: str = "prediction") -> DataF
     )
 
 
+def late_chance(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """``df`` with ``chance``, a logistic model's probability of a late departure.
+
+    NULL when any feature the model reads is NULL; every row is kept.
+    """
+    chance = F.when(all_not_null(feature_columns(model)), F.get(vector_to_array(_PROB), F.lit(1)))
+    return model.transform(df).withColumn("chance", chance).drop(*_INTERMEDIATE)
+
+
 # -------------------------------------------------------------- evaluation
 
 

@@ -131,9 +131,13 @@ def store_features(
     airports: Sequence[str] = STUDY_AIRPORTS,
 ) -> None:
     """Write the labelled flight-weather rows partitioned by flight year."""
-    feats = stages.flight_weather_features(spark, tables_dir, airports)
+    write_features(stages.flight_weather_features(spark, tables_dir, airports), out_dir)
+
+
+def write_features(features: DataFrame, out_dir: str) -> None:
+    """Write feature rows partitioned by flight year."""
     sinks.write_parquet(
-        feats.withColumn("year", F.year("flight_date")), out_dir, partition_by=["year"]
+        features.withColumn("year", F.year("flight_date")), out_dir, partition_by=["year"]
     )
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from tarmac import STUDY_AIRPORTS, WIDE_AIRPORTS
-from tarmac.operators import clean, features, forecast, models, profile, reports, scoring
-from tarmac.plans import jobs, regression, stages, training, views
+from tarmac.operators import aircraft, clean, features, forecast, models, profile, reports, scoring
+from tarmac.plans import jobs, regression, stages, study, training, views
 from tarmac.session import lasting_dir, output_dir
 from tarmac.sources import sinks, tables
 from tarmac.sources.schemas import SCORING_VALUES
@@ -206,6 +206,10 @@ def weather_factor_delay_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.weather_factor_delay_pct(stages.flight_weather_features(spark, tables_dir))
 
 
+def inbound_aircraft_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return aircraft.inbound_aircraft_delays(tables.read_flight_records(spark, tables_dir))
+
+
 def publish_delay_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.publish_delay_reports(
         spark, stages.flight_weather_features(spark, tables_dir),
@@ -455,6 +459,27 @@ def predict_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def request_delay_chance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance of a late departure per request, from what is known before the flight."""
+    features_dir = output_dir(spark, tables_dir, "request_delay_chance", "features")
+    jobs.store_features(spark, tables_dir, features_dir)
+    rows = models.assemble_features(
+        jobs.read_features(spark, features_dir), feature_cols=models.CHANCE_FEATURES
+    )
+    train = models.train_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    model = models.logistic_pipeline(models.CHANCE_FEATURES, intercept=True).fit(train)
+    train.unpersist()
+    training.save_model(model, lasting_dir(spark, tables_dir, "delay_chance_model"))
+    chances = models.late_chance(model, _request_rows(spark, tables_dir)).select("request_id", "chance")
+    return _published(spark, tables_dir, "request_delay_chance", chances)
+
+
+def run_full_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return study.run_full_study(
+        spark, tables_dir, output_dir(spark, tables_dir, "study"), training.analysis_dir(spark, tables_dir)
+    )
+
+
 def delay_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regression.delay_regression(
         spark, tables_dir, output_dir(spark, tables_dir, "delay_regression")
@@ -509,3 +534,11 @@ def stream_request_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         max_files=5,
     )
     return spark.read.parquet(out)
+
+
+def stream_request_verdicts_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, tables_dir, "verdict_waits")
+    streams.stream_verdict_waits(
+        spark, _files(tables_dir, "delay_requests"), _files(tables_dir, "verdict_log"), out, ckpt
+    )
+    return _published(spark, tables_dir, "request_waits", streams.verdict_waits(spark, out))

@@ -90,8 +90,13 @@ def analyze_and_train(spark: SparkSession, tables_dir: str, models_dir: str) ->
     out_dir = output_dir(spark, tables_dir, "analysis")
     features_dir = os.path.join(out_dir, "features")
     jobs.store_features(spark, tables_dir, features_dir)
-    features = jobs.read_features(spark, features_dir)
+    return report_and_train(spark, jobs.read_features(spark, features_dir), out_dir, models_dir)
 
+
+def report_and_train(
+    spark: SparkSession, features: DataFrame, out_dir: str, models_dir: str
+) -> DataFrame:
+    """Publish the reports of stored feature rows, train on them and compare the models."""
     rows = m.assemble_features(features)
     train = m.train_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
     test = m.test_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)

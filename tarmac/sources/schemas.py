@@ -107,6 +107,14 @@ DELAY_REQUESTS = T.StructType(
     ]
 )
 
+VERDICT_LOG = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("shown_at", T.TimestampType()),
+        T.StructField("logged_at", T.TimestampType()),
+    ]
+)
+
 # Scoring rows carry the eight values in the order the saved models expect.
 SCORING_VALUES = (
     "dep_delay",

@@ -16,7 +16,12 @@ progress in a checkpoint folder under the shared checkpoint directory:
   days late is still answered, and a copy delivered later is not answered
   twice.
 
-All three use ``trigger(availableNow=True)`` by default: process whatever
+* ``stream_verdict_waits`` -- how long requests waited for their verdict.
+  Each batch leaves the earliest times it saw per request; since the earliest
+  of several is the same in any order, no state is held however far apart a
+  request and its log rows arrive.
+
+All use ``trigger(availableNow=True)`` by default: process whatever
 has landed, in batches of at most ``max_files`` files, then stop -- the
 shape of a scheduled incremental job.  Pass a processing-time trigger to
 run continuously instead.
@@ -171,3 +176,42 @@ def stream_request_verdicts(
         .option("checkpointLocation", checkpoint_dir)
     )
     return _run(writer, trigger)
+
+
+def _earliest_times(rows: DataFrame) -> DataFrame:
+    times = ("submitted_at", "received_at", "shown_at")
+    return rows.groupBy("request_id").agg(*[F.min(t).alias(t) for t in times])
+
+
+def stream_verdict_waits(
+    spark: SparkSession,
+    requests_path: str,
+    log_path: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    max_files: int = 8,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Collect when requests were submitted and when their verdicts were first shown."""
+    requests = request_stream(spark, requests_path, max_files)
+    log = _file_stream(spark, log_path, schemas.VERDICT_LOG, max_files)
+    times = requests.select("request_id", "submitted_at", "received_at").unionByName(
+        log.select("request_id", "shown_at"), allowMissingColumns=True
+    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # A batch that runs again after a stop replaces its own folder.
+        sinks.write_parquet(_earliest_times(batch), f"{out_dir}/batch={batch_id}")
+
+    writer = times.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir)
+    return _run(writer, trigger)
+
+
+def verdict_waits(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per request so far, with its seconds from submission to first verdict."""
+    micros = F.unix_micros("shown_at") - F.unix_micros("submitted_at")
+    return (
+        _earliest_times(spark.read.parquet(out_dir))
+        .where(F.col("submitted_at").isNotNull())
+        .withColumn("wait_seconds", micros / 1e6)
+    )

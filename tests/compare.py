@@ -16,6 +16,7 @@ TABLES = (
     "forecast_periods",
     "delay_requests",
     "scoring_rows",
+    "verdict_log",
 )
 
 
