@@ -5,21 +5,27 @@ scheduled departure.  Monthly files deliver flights; later revision files
 deliver some of them again with corrected delays.  The cleaned table keeps
 the row with the latest ``loaded_at`` per flight.
 
-The table is stored partitioned by flight year and month.  Merging a file
-touches only the months it holds: those partitions are read, combined with
-the new rows, reduced to the latest row per flight, and written back with
-dynamic partition overwrite.  "Latest per key" is commutative and
-idempotent, so the final table is the same whether files arrive one at a
-time, all at once, out of order or twice -- and re-running a merge that was
-interrupted simply completes it.
+The table is stored by flight year and month.  A merge writes new versions of
+the months that its files touch, each merge into a folder of its own, and then
+adds one row to the table's log: which version of every month is the current
+one, and which files have been merged.  That one row switches all months at
+once.  A merge that stops before it changes nothing, and the next one takes the
+same files again.  No written file is ever replaced, so whoever reads the table
+keeps what they opened; versions that the last log row doesn't name can be
+deleted once nobody reads them.
+
+"Latest per key" is commutative and idempotent, so the final table is the same
+whether files arrive one at a time, all at once, out of order or twice.  One
+merge may run at a time.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import STUDY_AIRPORTS
@@ -30,6 +36,18 @@ VALUES = ("dep_delay", "arr_delay", "distance", "loaded_at")
 PARTITIONS = ("flight_year", "flight_month")
 OUTPUT = KEY + VALUES
 
+STORED = (
+    "flight_date date, carrier string, flight_number int, origin string, dest string, crs_dep_time string, "
+    "dep_delay double, arr_delay double, distance double, loaded_at timestamp, "
+    "merge string, flight_year int, flight_month int"
+)
+# ``months`` names the merge that wrote the current version of each month.
+LOG = (
+    "step long, months map<string,string>, "
+    "files array<struct<source_file:string,rows:long,loaded:long>>"
+)
+MONTH = "concat_ws('-', flight_year, flight_month)"
+
 
 def keyed_flights(records: DataFrame, airports: Sequence[str] = STUDY_AIRPORTS) -> DataFrame:
     """Kept raw rows as (key, values), rows without carrier or number left out."""
@@ -61,13 +79,35 @@ def latest_per_flight(rows: DataFrame) -> DataFrame:
     )
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table is stored at ``path`` (reads only metadata)."""
+def _log(spark: SparkSession, table_path: str) -> DataFrame:
+    """One row per finished merge; none before the first."""
     try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+        return spark.read.schema(LOG).parquet(f"{table_path}/log")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LOG)
+
+
+def _add_to_log(spark: SparkSession, table_path: str, row: tuple) -> None:
+    """One row in one file: it is there as a whole or not at all."""
+    spark.createDataFrame([row], LOG).coalesce(1).write.mode("append").parquet(f"{table_path}/log")
+
+
+def _write_version(rows: DataFrame, table_path: str) -> str:
+    merge = uuid.uuid4().hex
+    rows.write.partitionBy(*PARTITIONS).parquet(f"{table_path}/months/merge={merge}")
+    return merge
+
+
+def _versions(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.schema(STORED).parquet(f"{table_path}/months")
+
+
+def _rows_of(versions: DataFrame, months: dict[str, str]) -> DataFrame:
+    """Rows of one version of each month; only those folders are scanned."""
+    named = [f"{merge}/{month}" for month, merge in months.items()]
+    return versions.where(F.concat_ws("/", "merge", F.expr(MONTH)).isin(named)).select(*OUTPUT)
 
 
 def merge_flights(
@@ -76,36 +116,40 @@ def merge_flights(
     records: DataFrame,
     airports: Sequence[str] = STUDY_AIRPORTS,
 ) -> None:
-    """Merge newly arrived raw records into the cleaned flight table.
+    """Merge the files among ``records`` that the table doesn't have yet.
 
-    Only the (year, month) partitions the new rows touch are rewritten.  When
-    the table already exists, the merged rows are checkpointed to the shared
-    checkpoint folder before the write, so the write never reads the files it
-    replaces and a lost executor recomputes from the checkpoint rather than
-    from the old table.  The first load reads no table and writes directly.
+    A file is known by its name, its number of rows and its latest ``loaded_at``,
+    so one delivered again with other rows is merged again.  Without a new file
+    nothing is written.  The new rows are written first, one per flight; the
+    months they touch are read off that copy, and only months that the table
+    already had are then combined with their current version.
     """
-    incoming = keyed_flights(records, airports)
-    if table_exists(spark, table_path):
-        months = F.broadcast(
-            incoming.select(
-                F.year("flight_date").alias("flight_year"),
-                F.month("flight_date").alias("flight_month"),
-            ).distinct()
-        )
-        current = spark.read.parquet(table_path).join(months, list(PARTITIONS), "left_semi")
-        # Checkpointed so the write below never reads the files it replaces.
-        merged = latest_per_flight(current.select(*OUTPUT).unionByName(incoming)).checkpoint(
-            eager=True
-        )
-    else:
-        merged = latest_per_flight(incoming)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(table_path)
+    log = _log(spark, table_path)
+    last = log.orderBy(F.desc("step")).first()
+    step, months = (last["step"], last["months"]) if last else (0, {})
+    files = records.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"), F.max(F.unix_micros("loaded_at")).alias("loaded")
     )
+    # One row per new file, as in any listing of the folder they came from.
+    new = [tuple(r) for r in files.subtract(log.select(F.inline("files"))).collect()]
+    if not new:
+        return
+    is_new = F.col("source_file").isin([name for name, *_ in new if name is not None])
+    if any(name is None for name, *_ in new):
+        is_new |= F.col("source_file").isNull()
+
+    arrived = _write_version(latest_per_flight(keyed_flights(records.where(is_new), airports)), table_path)
+    versions = _versions(spark, table_path)
+    touched = [r[0] for r in versions.where(F.col("merge") == arrived).select(F.expr(MONTH)).distinct().collect()]
+    current = {month: months[month] for month in touched if month in months}
+    months = months | dict.fromkeys(touched, arrived)
+    if current:
+        both = _rows_of(versions, current).unionByName(_rows_of(versions, dict.fromkeys(current, arrived)))
+        months |= dict.fromkeys(current, _write_version(latest_per_flight(both), table_path))
+    _add_to_log(spark, table_path, (step + 1, months, new))
 
 
 def read_flight_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*OUTPUT)
+    """The table as the last finished merge left it."""
+    last = _log(spark, table_path).orderBy(F.desc("step")).first()
+    return _rows_of(_versions(spark, table_path), last["months"] if last else {})

@@ -107,17 +107,9 @@ def quarantine_weather(spark: SparkSession, tables_dir: str, path: str) -> None:
     sinks.write_parquet(clean.weather_rejects(tables.read_weather_daily(spark, tables_dir)), path)
 
 
-def upsert_flights_by_file(spark: SparkSession, tables_dir: str, table_path: str) -> DataFrame:
-    """Build the one-row-per-flight table from the monthly and revision files.
-
-    The monthly files are merged first, as the initial load; the revision
-    files then arrive as a second merge that rewrites only the months they
-    touch.  Returns the resulting table.
-    """
-    records = tables.read_flight_records(spark, tables_dir)
-    is_revision = F.col("source_file").contains("_rev")
-    upsert.merge_flights(spark, table_path, records.where(~is_revision))
-    upsert.merge_flights(spark, table_path, records.where(is_revision))
+def upsert_flights(spark: SparkSession, tables_dir: str, table_path: str) -> DataFrame:
+    """Merge every flight file that arrived since the last call into the one-row-per-flight table."""
+    upsert.merge_flights(spark, table_path, tables.read_flight_records(spark, tables_dir))
     return upsert.read_flight_table(spark, table_path)
 
 

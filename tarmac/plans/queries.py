@@ -80,9 +80,7 @@ def clean_flights_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_clean_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.upsert_flights_by_file(
-        spark, tables_dir, output_dir(spark, tables_dir, "flights_upserted")
-    )
+    return jobs.upsert_flights(spark, tables_dir, lasting_dir(spark, tables_dir, "flights_upserted"))
 
 
 def clean_weather(spark: SparkSession, tables_dir: str) -> DataFrame:

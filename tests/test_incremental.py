@@ -107,3 +107,35 @@ def test_merge_order_and_repeats_do_not_matter(spark, scratch, records, source_f
     assert table_rows(by_file) == want
     keys = upsert.read_flight_table(spark, at_once).select(*upsert.KEY)
     assert keys.distinct().count() == keys.count()
+
+
+def test_a_stopped_merge_loses_nothing(spark, scratch, records, source_files, monkeypatch):
+    path, first, later = fresh(scratch, "stopped"), source_files[::2], source_files[1::2]
+    upsert.merge_flights(spark, path, records.where(F.col("source_file").isin(first)))
+    opened = upsert.read_flight_table(spark, path)
+    before = Counter(spark_rows(opened))
+
+    def stop(*_):
+        raise RuntimeError("stopped before the switch")
+
+    with monkeypatch.context() as m:
+        m.setattr(upsert, "_add_to_log", stop)
+        with pytest.raises(RuntimeError):
+            upsert.merge_flights(spark, path, records.where(F.col("source_file").isin(later)))
+    assert Counter(spark_rows(upsert.read_flight_table(spark, path))) == before
+
+    upsert.merge_flights(spark, path, records)
+    whole = fresh(scratch, "whole")
+    upsert.merge_flights(spark, whole, records)
+    columns = [*upsert.KEY, "loaded_at"]
+    got, want = (upsert.read_flight_table(spark, p).select(columns) for p in (path, whole))
+    assert Counter(spark_rows(got)) == Counter(spark_rows(want))
+    assert Counter(spark_rows(opened)) == before
+    monkeypatch.setattr(upsert, "_write_version", lambda *_: pytest.fail("merged a known file again"))
+    upsert.merge_flights(spark, path, records)
+
+
+def test_merge_without_a_kept_row_leaves_an_empty_table(spark, scratch, records):
+    path = fresh(scratch, "none_kept")
+    upsert.merge_flights(spark, path, records.where(F.col("cancelled") == 1))
+    assert upsert.read_flight_table(spark, path).count() == 0
