@@ -1,15 +1,18 @@
 """Find and remove secrets in texts, with Spark SQL functions only.
 
 Three fixed shapes (assigned values, access keys, long hexadecimal strings) are
-matched by pattern.  Other long strings are candidates: a window slides over
-each, the Shannon entropy of its characters is kept up to date from the counts
-of the character that enters and the one that leaves, and a candidate whose
-fullest window looks random for its character class is a secret, unless an
-allow-list knows it.
+matched by pattern.  What they leave of other long strings are candidates: a
+window slides over each, and the Shannon entropy of its characters is kept up to
+date from the counts of the character that enters and the one that leaves.  A
+candidate is a secret if any window looks random for the window's own character
+class, so a name or a separator beside a secret does not hide it.  Windows that
+touch a word of the allow-list do not count.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +26,19 @@ CANDIDATE = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 MIN_ASSIGNED = 8
 
 WINDOW = 20
-# Class of a candidate, its pattern, and the least entropy (bits a character) of a secret.
+# Class of a window, its pattern, and the least entropy (bits a character) of a secret.
 CLASSES = (
     ("hexadecimal", "^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0),
     ("one case and digits", "^(?=.*[0-9])(?=.*[A-Za-z])([a-z0-9]+|[A-Z0-9]+)$", 3.7),
     ("mixed", "^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).+$", 3.8),
 )
-ALLOWED = "(?i)example|sample|placeholder|changeme|x{6}|0{8}|1234567|abcdefg|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
+_LATER = "hijklmnopqrstuvwxyz"
+# Alphabets and rows of digits are taken to their end, so that no rest of one looks random.
+ALLOWED = (
+    "(?i)example|sample|placeholder|changeme|x{6,}|0{8,}|0?1234567(?:8(?:90?)?)?"
+    f"|abcdefg{''.join(f'(?:{c}' for c in _LATER)}{')?' * len(_LATER)}"
+    "|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
+)
 
 KINDS = ("assign", "access", "hex", "entropy")
 
@@ -53,8 +62,8 @@ def matches(text: Column, pattern: str) -> Column:
     return F.aggregate(both, F.array().cast(state), add)
 
 
-def window_entropy(text: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits, of any ``window`` characters of ``text``."""
+def _has_random_window(text: Column) -> Column:
+    """Whether any ``WINDOW`` characters of ``text`` have the entropy that their class needs."""
 
     def weight(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(n)).otherwise(0.0)
@@ -62,38 +71,55 @@ def window_entropy(text: Column, window: int = WINDOW) -> Column:
     def count(part: Column, char: Column) -> Column:
         return F.length(part) - F.length(F.replace(part, char, F.lit("")))
 
+    def random(window: Column, bits: Column) -> Column:
+        tests = (window.rlike(pattern) & (bits >= needed) for _, pattern, needed in CLASSES)
+        return reduce(Column.__or__, tests)
+
     def slide(a: Column, i: Column) -> Column:
-        low = F.greatest(i - window, F.lit(1))
+        low = F.greatest(i - WINDOW, F.lit(1))
         enters, leaves = F.substring(text, i, F.lit(1)), F.substring(text, low, F.lit(1))
         n_in = count(F.substring(text, low, i - low), enters)
         n_out = count(F.substring(text, low, i - low + 1), leaves)
         change = weight(n_in + 1) - weight(n_in)
-        change += F.when(i > window, weight(n_out - 1) - weight(n_out)).otherwise(0.0)
+        change += F.when(i > WINDOW, weight(n_out - 1) - weight(n_out)).otherwise(0.0)
         total = a["total"] + change
-        bits = F.when(i >= window, F.lit(window).cast("double"))
-        return F.struct(
-            total.alias("total"),
-            F.greatest(a["best"], F.log2(bits) - total / window).alias("best"),
-        )
+        window = F.substring(text, i - WINDOW + 1, F.lit(WINDOW))
+        found = (i >= WINDOW) & random(window, F.log2(F.lit(float(WINDOW))) - total / WINDOW)
+        return F.when(a["found"], a).otherwise(F.struct(total.alias("total"), found.alias("found")))
 
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(text)), start, slide, lambda a: a["best"])
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(False).alias("found"))
+    slid = F.aggregate(F.sequence(F.lit(1), F.length(text)), start, slide, lambda a: a["found"])
+    return F.when(F.length(text) >= WINDOW, slid).otherwise(False)
 
 
 def _random(found: Column) -> Column:
-    text = found["text"]
-    needed = F.lit(None).cast("double")
-    for _, pattern, bits in reversed(CLASSES):
-        needed = F.when(text.rlike(pattern), bits).otherwise(needed)
-    return needed.isNotNull() & ~text.rlike(ALLOWED) & (window_entropy(text) >= needed)
+    return F.exists(F.split(found["text"], ALLOWED, -1), _has_random_window)
+
+
+def _uncovered(found: Column, spans: Column) -> Column:
+    """The parts of a match, at least ``WINDOW`` long, that none of ``spans`` (by start) covers."""
+    state = "struct<at:int,parts:array<struct<start:int,end:int,text:string>>>"
+
+    def step(a: Column, s: Column) -> Column:
+        part = F.struct(
+            a["at"].alias("start"), s["start"].alias("end"),
+            F.substring(found["text"], a["at"] - found["start"] + 1, s["start"] - a["at"]).alias("text"),
+        )
+        parts = F.when(s["start"] - a["at"] >= WINDOW, F.concat(a["parts"], F.array(part))).otherwise(a["parts"])
+        return F.struct(F.greatest(a["at"], s["end"]).alias("at"), parts.alias("parts")).cast(state)
+
+    inside = F.filter(spans, lambda s: (s["start"] < found["end"]) & (found["start"] < s["end"]))
+    end = F.struct(found["end"].alias("start"), F.lit(3).alias("kind"), found["end"].alias("end"))
+    start = F.struct(found["start"].alias("at"), F.array().alias("parts")).cast(state)
+    return F.aggregate(F.concat(inside, F.array(end)), start, step, lambda a: a["parts"])
 
 
 def find_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """``docs`` with ``secrets``: (start, kind, end) of each, by start, then kind.
 
     Places count characters, the end is exclusive, and kind is an index into
-    ``KINDS``.  Strings found by entropy are left out where a fixed shape already
-    covers their beginning.  A null or empty text has no secrets.  All rows and
+    ``KINDS``.  Strings found by entropy leave out what a fixed shape already
+    covers.  A null or empty text has no secrets.  All rows and
     columns stay, but a column named ``secrets`` is replaced.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
@@ -111,20 +137,15 @@ def find_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
             lambda x: F.struct(x["start"].alias("start"), F.lit(kind).alias("kind"), x["end"].alias("end")),
         )
 
-    found = docs.withColumns(shapes).withColumns(
-        {
-            "_assign": F.filter(
-                "_assign", lambda x: F.length(F.regexp_extract(x["text"], ASSIGN, 1)) >= MIN_ASSIGNED
-            ),
-            "_entropy": F.filter("_entropy", _random),
-        }
+    found = docs.withColumns(shapes).withColumn(
+        "_assign", F.filter("_assign", lambda x: F.length(F.regexp_extract(x["text"], ASSIGN, 1)) >= MIN_ASSIGNED)
     )
-    found = found.withColumn("_base", F.concat(*(spans(f"_{k}", i) for i, k in enumerate(KINDS[:3]))))
-    more = F.filter(
-        spans("_entropy", 3),
-        lambda x: ~F.exists("_base", lambda b: (b["start"] <= x["start"]) & (x["start"] < b["end"])),
+    found = found.withColumn(
+        "_base", F.array_sort(F.concat(*(spans(f"_{k}", i) for i, k in enumerate(KINDS[:3]))))
     )
-    return found.withColumn("secrets", F.array_sort(F.concat("_base", more))).drop("_base", *shapes)
+    rest = F.flatten(F.transform("_entropy", lambda x: _uncovered(x, F.col("_base"))))
+    found = found.withColumn("_entropy", F.filter(rest, _random))
+    return found.withColumn("secrets", F.array_sort(F.concat("_base", spans("_entropy", 3)))).drop("_base", *shapes)
 
 
 def redact(found: DataFrame, text_column: str = "text", marker: str = "<secret>") -> DataFrame:
