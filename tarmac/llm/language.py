@@ -3,7 +3,8 @@
 For each language, a suffix automaton of labelled text recognises every piece of
 it.  A new text is cut greedily into the longest pieces the automaton knows; the
 language that needs the fewest phrases for its length wins.  The automata are
-plain transition tables, so many texts advance one character at a time together.
+plain transition tables, so many texts advance one symbol at a time together.
+Symbols are the UTF-8 bytes of lower-case letters, few enough for any script.
 """
 
 from __future__ import annotations
@@ -58,30 +59,34 @@ class LanguageModel:
     """Parsers for several languages over one alphabet."""
 
     def __init__(self, samples: dict[str, str]):
-        letters = sorted({c for text in samples.values() for c in text.lower() if c.isalpha()})
         self.languages = sorted(samples)
-        self.symbols = np.full(0x110000, _BREAK, np.uint8)
-        every = np.arange(0x110000)
-        alphabetic = np.fromiter((chr(i).isalpha() for i in every), bool, len(every))
-        self.symbols[alphabetic] = _RARE
-        for i, c in enumerate(letters[: 255 - _RARE]):
-            for form in (c, c.upper()):
-                if len(form) == 1:
-                    self.symbols[ord(form)] = _RARE + 1 + i
+        # The lower-case form of each letter; 0 for any other character.
+        characters = map(chr, range(0x110000))
+        self.letters = np.fromiter((ord(c.lower()[0]) if c.isalpha() else 0 for c in characters), np.uint32, 0x110000)
+        used = np.zeros(256, bool)
+        for text in samples.values():
+            used[self._bytes(text)] = True
+        used[0] = False
+        self.symbols = np.full(256, _RARE, np.uint8)
+        self.symbols[0] = _BREAK
+        self.symbols[used] = _RARE + 1 + np.arange(used.sum())
         self.width = int(self.symbols.max()) + 1
         self.steps = [self._steps(samples[x]) for x in self.languages]
 
+    def _bytes(self, text: str) -> np.ndarray:
+        """UTF-8 bytes of the letters; anything between two words is one zero."""
+        letters = self.letters[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
+        keep = np.ones(len(letters), bool)
+        keep[1:] = (letters[1:] != 0) | (letters[:-1] != 0)
+        return np.frombuffer(letters[keep].tobytes().decode("utf-32-le").encode(), np.uint8)
+
     def encode(self, text: str) -> np.ndarray:
         """Symbols of a text; anything between two words counts as one break."""
-        symbols = self.symbols[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
-        keep = np.ones(len(symbols), bool)
-        keep[1:] = (symbols[1:] != _BREAK) | (symbols[:-1] != _BREAK)
-        return symbols[keep]
+        return self.symbols[self._bytes(text)]
 
     def _steps(self, sample: str) -> np.ndarray:
         """2 * (next state's first cell) + (1 where a new phrase has to begin), by state and symbol."""
-        text = [c for c in self.encode(sample).tolist() if c != _RARE]
-        table = suffix_automaton(text, self.width).astype(np.int64)
+        table = suffix_automaton(self.encode(sample).tolist(), self.width).astype(np.int64)
         begin = np.where(table[0] < 0, 0, table[0])
         steps = np.where(table < 0, 2 * begin * self.width + 1, 2 * table * self.width)
         steps[0, table[0] >= 0] |= 1
