@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, NGram
+from pyspark.ml.feature import CountVectorizerModel, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +38,39 @@ NOTICES = (
     ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0."),
     ("Proprietary", "All rights reserved."),
     ("Proprietary", "Copyright. All rights reserved. No part may be reproduced without permission."),
+    ("Apache-2.0", "Apache-2.0"),
+    ("CC-BY", "CC-BY 4.0"),
+    ("CC-BY-NC", "CC-BY-NC 4.0"),
+    ("CC-BY-SA", "CC-BY-SA 4.0"),
+    ("GPL", "Distributed under the GPLv3."),
+    ("GPL", "Distributed under the GPL, version 2 or later."),
+    ("GPL", "GPLv3"),
+    ("Public domain", "Released into the public domain (CC0)."),
+    ("Public domain", "This work is in the public domain."),
+    ("Public domain", "CC0 1.0 Universal"),
+    ("Proprietary", "Alle Rechte vorbehalten."),
+    ("Proprietary", "Tous droits réservés."),
+    ("Proprietary", "Todos los derechos reservados."),
+    ("Proprietary", "Todos os direitos reservados."),
+    ("Proprietary", "Tutti i diritti riservati."),
+)
+# Ordinary sentences that share word pairs with notices.
+ORDINARY = (
+    "This work is about the history of the city.",
+    "This work is in the second part of the book.",
+    "The book was released under the title of the film.",
+    "It was released into the wild and distributed under the trees.",
+    "You may not use this door, but you can redistribute the chairs.",
+    "The museum is free of charge to any person in the town.",
+    "Todos los días son iguales.",
+    "Todos os dias são iguais.",
+    "Tutti i giorni sono uguali.",
+)
+# Lines with one of these may be notices, so they do not serve as examples of ordinary ones.
+ANCHORS = (
+    r"(?i)licen[cs]|lizenz|copyright|rights reserved|permission is hereby|redistribution and use|\bcc[ -]by|\bcc0"
+    r"|gpl|apache|public domain|rechte vorbehalten|droits r.serv|derechos reservados|direitos reservados|diritti riservati"
 )
-# Every notice has one of these; a paragraph without any is no licence notice.
-ANCHORS = r"(?i)licen[cs]|copyright|all rights reserved|permission is hereby|redistribution and use|\bcc by"
 OTHER = "other"
 UNKNOWN = "unknown"
 
@@ -62,40 +92,51 @@ def _pairs(df: DataFrame) -> DataFrame:
 
 
 def _variants(spark: SparkSession) -> DataFrame:
-    """Each notice whole and with any one word left out; one variant in four is held out."""
+    """Each notice whole and with any one word left out; one variant in four is held out.
+
+    Notices of up to three words say too little without one, so they stay whole.
+    """
     notices = spark.createDataFrame(list(NOTICES), "family string, paragraph string")
     words = F.split("paragraph", " ")
     left_out = notices.select("family", words.alias("w"), F.explode(F.sequence(F.lit(0), F.size(words))).alias("i"))
     return left_out.select(
         "family",
-        F.array_join(F.filter("w", lambda w, k: k + 1 != F.col("i")), " ").alias("paragraph"),
+        F.array_join(F.filter("w", lambda w, k: (k + 1 != F.col("i")) | (F.size("w") <= 3)), " ").alias("paragraph"),
         (F.pmod("i", F.lit(4)) == 3).alias("held_out"),
     )
 
 
+def _notice_pairs(spark: SparkSession) -> DataFrame:
+    """Word pairs of each notice.  Inside a longer line it has other neighbours at its ends, so those are left out."""
+    notices = _pairs(spark.createDataFrame(list(NOTICES), "family string, paragraph string"))
+    inner = F.filter("pairs", lambda p: ~p.rlike(r"^\^|\$$"))
+    return NGram(n=2, inputCol="words", outputCol="pairs").transform(notices).select(
+        "family", F.when(F.size(inner) > 0, inner).otherwise(F.col("pairs")).alias("pairs")  # one word has no others
+    )
+
+
 def fit(docs: DataFrame, text_column: str = "text", negative_rows: int = NEGATIVE_ROWS) -> LicenceModel:
     """Train on the notices and on at most ``negative_rows`` ordinary paragraphs of ``docs``."""
     spark = docs.sparkSession
-    line = F.split(F.col(text_column), "\n")[0]
-    ordinary = (
-        docs.select(line.alias("paragraph"))
-        .where("paragraph is not null and paragraph != ''")
-        .where(~F.col("paragraph").rlike(ANCHORS))
-        .limit(negative_rows)
-    )
+    lines = F.filter(F.split(text_column, "\n"), lambda x: (x != "") & ~x.rlike(ANCHORS))
+    ordinary = docs.select(F.get(lines, F.lit(0)).alias("paragraph")).where("paragraph is not null").limit(negative_rows)
     mention = F.concat_ws(" ", "paragraph", F.lit("license"), "paragraph")
     negatives = ordinary.select(
         F.lit(OTHER).alias("family"), F.explode(F.array(F.col("paragraph"), mention)).alias("paragraph"),
         F.lit(False).alias("held_out"),
     )
-    rows = _pairs(_variants(spark).unionByName(negatives))
-    families = sorted({f for f, _ in NOTICES} | {OTHER})
-    rows = rows.withColumn("label", F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1.0)
-    rows = rows.withColumn("weight", F.when(F.col("family") == OTHER, 0.02).otherwise(1.0)).coalesce(1).cache()
+    sentences = spark.createDataFrame([(OTHER, x, False, 8.0) for x in ORDINARY], negatives.schema.add("weight", "double"))
+    # Ordinary paragraphs weigh as much as all notices, however many there are.
+    variants = _variants(spark).withColumn("weight", F.lit(1.0))
+    share = variants.count() / max(2 * ordinary.count(), 1)
+    rows = _pairs(variants.unionByName(sentences).unionByName(negatives.withColumn("weight", F.lit(share))))
+    families = [*sorted({f for f, _ in NOTICES}), OTHER]
+    rows = rows.withColumn("label", F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1.0).coalesce(1).cache()
+    vocabulary = sorted({p for r in _notice_pairs(spark).collect() for p in r["pairs"]})
     pipeline = Pipeline(
         stages=[
             NGram(n=2, inputCol="words", outputCol="pairs"),
-            CountVectorizer(inputCol="pairs", outputCol="features", binary=True, minDF=2, vocabSize=1 << 14),
+            CountVectorizerModel.from_vocabulary(vocabulary, inputCol="pairs", outputCol="features", binary=True),
             LogisticRegression(family="multinomial", regParam=0.002, maxIter=25, weightCol="weight"),
         ]
     ).fit(rows.where("not held_out"))
@@ -117,22 +158,19 @@ def find_licences(
     notice, empty ones and nulls give no rows; repeated rows repeat theirs.
     """
     families = F.array(*map(F.lit, model.families))
-    lines = (
-        docs.where(F.col(text_column).rlike(ANCHORS))
-        .select(F.col(id_column).alias("doc_id"), F.posexplode(F.split(text_column, "\n")).alias("line", "paragraph"))
-        .where(F.col("paragraph").rlike(ANCHORS))
-    )
+    lines = docs.select(
+        F.col(id_column).alias("doc_id"), F.posexplode(F.split(text_column, "\n")).alias("line", "paragraph")
+    ).where("paragraph != ''")
     scored = model.pipeline.transform(_pairs(lines)).select(
         "doc_id", "line", "paragraph", "pairs",
-        F.get(families, F.col("prediction").cast("int")).alias("family"),
-        F.array_max(vector_to_array("probability")).alias("probability"),
+        F.slice(vector_to_array("probability"), 1, len(model.families) - 1).alias("shares"),
     )
-    notices = NGram(n=2, inputCol="words", outputCol="notice_pairs").transform(
-        _pairs(docs.sparkSession.createDataFrame(list(NOTICES), "family string, paragraph string"))
+    # A notice of a licence that no family knows spreads over several; together they outweigh the last class.
+    scored = scored.where(F.aggregate("shares", F.lit(0.0), lambda a, x: a + x) > 0.5).select(
+        "doc_id", "line", "paragraph", "pairs", F.array_max("shares").alias("probability"),
+        F.get(families, (F.array_position("shares", F.array_max("shares")) - 1).cast("int")).alias("family"),
     )
-    # A notice inside a longer line has other neighbours at its ends.
-    inner = F.filter("notice_pairs", lambda p: ~p.rlike(r"^\^|\$$"))
-    templates = notices.groupBy("family").agg(F.collect_list(inner).alias("templates"))
+    templates = _notice_pairs(docs.sparkSession).groupBy("family").agg(F.collect_list("pairs").alias("templates"))
     overlap = F.array_max(
         F.transform("templates", lambda t: F.size(F.array_intersect(t, F.col("pairs"))) / F.size(F.array_distinct(t)))
     )
@@ -140,7 +178,7 @@ def find_licences(
         "overlap", F.coalesce(overlap, F.lit(0.0))
     )
     sure = (F.col("probability") >= model.threshold) & (F.col("overlap") >= MIN_OVERLAP)
-    return compared.where(F.col("family") != OTHER).select(
+    return compared.select(
         "doc_id", "line", "paragraph", F.when(sure, F.col("family")).otherwise(UNKNOWN).alias("licence"),
         "probability", "overlap",
     )
