@@ -31,7 +31,7 @@ SHARD_TOKENS = 16 << 20
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 
 _PUNCTUATION = arrays.byte_set(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~")
-_ALPHANUMERIC = arrays.byte_set(b"0123456789abcdefghijklmnopqrstuvwxyz")
+_ALPHANUMERIC = arrays.byte_set(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
 _memos: dict[int, Memo] = {}
 
 
@@ -71,7 +71,7 @@ def encode(
     """(doc_id, n_tokens, ids) with each text's ids and the end id, little-endian 32-bit.
 
     ``tokenizer`` is the broadcast text of a tokenizer file whose pre-tokens end
-    at white space and between letters and punctuation and which lower-cases.
+    at white space and between letters and punctuation.
     A null text counts as empty.
     """
 
@@ -79,7 +79,6 @@ def encode(
         known = _memo(tokenizer.value)
         for batch in arrays.slices(batches):
             data, bounds = arrays.utf8(batch.column("text"))
-            data = arrays.LOWER[data]
             start, end, first = _pieces(data, bounds)
             ids, count = known.encode(data, start, end)
             ends = np.concatenate([[0], np.cumsum(count)])[first]
