@@ -17,7 +17,10 @@ from tarmac.llm.storage import stored
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language: null texts and texts without a letter."""
-    found = language.detect(docs, language.fit(docs))
+    model = language.fit(docs)
+    if not model.languages:  # without labels, a letter is all that can be asked for
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.detect(docs, model)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 
 

@@ -128,11 +128,11 @@ def fit(
     Of each language at most ``sample_docs`` documents are looked at, in the order
     of their ids' hashes, and joined up to ``reference_chars`` characters.  Texts
     of at most a twentieth of that come first, so that many documents speak for
-    a language.  Rows with a null text or language teach nothing.
+    a language.  Rows with a null text, or with a null or ``und`` language, teach nothing.
     """
     long = (F.length(text_column) > reference_chars // 20).alias("long")
     key = F.xxhash64(F.col(id_column), F.lit(3))
-    rows = labelled.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
+    rows = labelled.where((F.col(language_column) != UNKNOWN) & F.col(text_column).isNotNull())
     first = Window.partitionBy("lang").orderBy("long", "key", "id")
     chosen = (
         rows.select(F.col(language_column).alias("lang"), long, key.alias("key"), F.col(id_column).alias("id"))
