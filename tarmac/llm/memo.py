@@ -11,12 +11,30 @@ from tarmac.llm import arrays
 Encode = Callable[[list[bytes]], Sequence[Sequence[int]]]
 
 
+class _Store:
+    """A growing flat array of values and where each entry's part of it lies."""
+
+    def __init__(self, dtype: type):
+        self.values, self.used = np.zeros(1 << 16, dtype), 0
+        self.at, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def insert(self, place: np.ndarray, values: np.ndarray, count: np.ndarray) -> None:
+        if self.used + len(values) > len(self.values):
+            more = np.zeros(max(len(values), len(self.values)), self.values.dtype)
+            self.values = np.concatenate([self.values, more])
+        self.values[self.used : self.used + len(values)] = values
+        self.at = np.insert(self.at, place, self.used + np.cumsum(count) - count)
+        self.count = np.insert(self.count, place, count)
+        self.used += len(values)
+
+
 class Memo:
     """Encodes spans of a byte array; each distinct string goes to ``encode`` once.
 
-    Results are kept in flat arrays, about 40 bytes a string.  With ``limit``
+    Results are kept in flat arrays, about 60 bytes a string.  With ``limit``
     strings held, the memo starts anew, which costs time but changes no result.
-    Strings are told apart by a 64-bit hash and their length.
+    Strings are found by a 64-bit hash and then compared byte by byte, so two
+    strings of the same hash never get each other's ids.
     """
 
     def __init__(self, encode: Encode, limit: int = 1_500_000):
@@ -25,28 +43,29 @@ class Memo:
 
     def _clear(self) -> None:
         self._keys = np.zeros(0, np.uint64)
-        self._at = np.zeros(0, np.int64)
-        self._count = np.zeros(0, np.int64)
-        self._ids = np.zeros(1 << 16, np.int32)
-        self._used = 0
+        self._ids, self._bytes = _Store(np.int32), _Store(np.uint8)
 
     def _learn(self, keys: np.ndarray, strings: list[bytes]) -> None:
         """Add sorted new keys."""
-        if len(self._keys) + len(keys) > self._limit:
-            self._clear()
         found = self._encode(strings)
         count = np.fromiter(map(len, found), np.int64, len(found))
-        total = int(count.sum())
-        if self._used + total > len(self._ids):
-            self._ids = np.concatenate([self._ids, np.zeros(max(total, len(self._ids)), np.int32)])
-        self._ids[self._used : self._used + total] = np.fromiter(
-            (i for ids in found for i in ids), np.int32, total
-        )
+        ids = np.fromiter((i for one in found for i in one), np.int32, int(count.sum()))
         place = np.searchsorted(self._keys, keys)
         self._keys = np.insert(self._keys, place, keys)
-        self._at = np.insert(self._at, place, self._used + np.cumsum(count) - count)
-        self._count = np.insert(self._count, place, count)
-        self._used += total
+        self._ids.insert(place, ids, count)
+        size = np.fromiter(map(len, strings), np.int64, len(strings))
+        self._bytes.insert(place, np.frombuffer(b"".join(strings), np.uint8), size)
+
+    def _differ(self, place: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Which spans are not the string that is held at ``place``."""
+        size = end - start
+        wrong = self._bytes.count[place] != size
+        right = np.flatnonzero(~wrong)
+        size = size[right]
+        held = self._bytes.values[arrays.gather(size, self._bytes.at[place[right]])]
+        unlike = np.flatnonzero(held != data[arrays.gather(size, start[right])])
+        wrong[right[np.searchsorted(np.cumsum(size), unlike, "right")]] = True
+        return np.flatnonzero(wrong)
 
     def encode(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All spans' ids, one span after the other, and how many each has."""
@@ -62,6 +81,11 @@ class Memo:
             new = first[~known]
             raw = data.tobytes()
             self._learn(keys[~known], [raw[s:e] for s, e in zip(start[new].tolist(), end[new].tolist())])
-        place = np.searchsorted(self._keys, keys)
-        count = self._count[place][which]
-        return self._ids[arrays.gather(count, self._at[place][which])], count
+        place = np.searchsorted(self._keys, keys)[which]
+        at, count, ids = self._ids.at[place], self._ids.count[place], self._ids.values
+        if len(other := self._differ(place, data, start, end)):
+            found = self._encode([data[start[i] : end[i]].tobytes() for i in other])
+            count[other] = [len(one) for one in found]
+            at[other] = len(ids) + np.cumsum(count[other]) - count[other]
+            ids = np.concatenate([ids, *(np.asarray(one, np.int32) for one in found)])
+        return ids[arrays.gather(count, at)], count

@@ -33,10 +33,33 @@ def _classes() -> np.ndarray:
     return table
 
 
-def pretokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+@functools.cache
+def library_classes() -> np.ndarray:
+    """The class of every code point as the ``tokenizers`` library has it.
+
+    Its Unicode tables are older than those of ``regex``, so some recent letters
+    are none for it.  Over all code points in a row, each of its pre-tokens is a
+    run of one class; the run's last character, put after a known one, tells which.
+    """
+    from tokenizers import pre_tokenizers
+
+    split = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
+    every = "".join(map(chr, range(0xD800))) + "\0" * 0x800 + "".join(map(chr, range(0xE000, sys.maxunicode + 1)))
+    table = np.zeros(len(every), np.uint8)
+    for _, (start, end) in split(every):
+        joins = (k for k, known in ((LETTER, "a"), (NUMBER, "1"), (OTHER, "!")) if len(split(known + every[end - 1])) == 1)
+        table[start:end] = next(joins, WHITE)
+    table[32] = WHITE
+    return table
+
+
+def pretokens(
+    data: np.ndarray, bounds: np.ndarray, classes: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Where each pre-token begins (in bytes, one more than there are), and each text's first.
 
     ``data`` holds the UTF-8 bytes of all texts, which begin at ``bounds``.
+    ``classes`` gives every code point's class, by default that of ``regex``.
     """
     lead = (data & 0xC0) != 0x80
     byte_at = np.flatnonzero(lead)
@@ -44,7 +67,7 @@ def pretokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     if not n:
         return np.zeros(1, np.int64), np.zeros(len(bounds), np.int64)
     points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
-    kind = _classes()[points]
+    kind = (_classes() if classes is None else classes)[points]
     text_at = np.searchsorted(byte_at, bounds)
 
     first = np.zeros(n + 1, bool)  # a text's first character, and the end of all

@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import (
-    byte_bpe, decontaminate, language, licenses, near_duplicates, quality, repeated_passages,
-    secret_scan, token_counts, token_files,
+    byte_bpe, decontaminate, language, licenses, merge_rounds, near_duplicates, quality,
+    repeated_passages, secret_scan, source_divergence, target_sampling, token_counts, token_files,
 )
 from tarmac.llm.storage import new_folder, stored
 
 E_MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(\.[A-Za-z0-9-]{1,63}){1,8}"
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
 
 
@@ -119,3 +120,24 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         _table(spark, tables_dir, "benchmark"),
     )
     return decontaminate.contamination_report(found)
+
+
+def differing_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language: how far its sources differ in their words, and the words that set each apart."""
+    return source_divergence.source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def merged_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: ids of a byte-level tokenizer file, and what they decode to, as digests."""
+    merges = merge_rounds.load_merges(spark, tokenizer_path(tokenizer_dir, BYTE_TOKENIZER))
+    return merge_rounds.round_trip(_table(spark, tables_dir, "documents"), merges).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's weight against the benchmark's words, and the tenth drawn by it."""
+    documents, benchmark = (_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
+    return target_sampling.draw_like_target(documents, benchmark).select(
+        "doc_id", "n_features", "weight", "score", F.col("rank").cast("long")
+    )
