@@ -1,10 +1,10 @@
 -- How far the sources of each language differ in their terms, and the terms that set each apart.
-WITH docs AS (
+WITH docs AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, coalesce(text, '') AS text,
            coalesce(lang, '') AS lang, coalesce(source, '') AS source
     FROM documents
 ),
-words AS (
+words AS MATERIALIZED (
     SELECT row_no, lang, source,
            translate(unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')),
                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS term
@@ -20,7 +20,7 @@ grid AS (
     JOIN kept k USING (lang)
     LEFT JOIN found f USING (lang, source, term)
 ),
-shares AS (
+shares AS MATERIALIZED (
     SELECT lang, source, term, n,
            1 + (1000000000::HUGEINT * (n + 2)) // (sum(n) OVER (PARTITION BY lang, source) + 2 * v) AS p
     FROM grid JOIN languages USING (lang)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 import re
@@ -67,6 +68,7 @@ def _drawn(docs: list[tuple], target: list, max_words: int) -> Counter:
     for text in target:
         wanted.update(buckets(text))
 
+    @functools.cache
     def gain(b):
         share = (wanted[b] + 1) * (own.total() + 10_000) / ((own[b] + 1) * (wanted.total() + 10_000))
         return math.floor(1000 * math.log(share))
