@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import hashlib
 import heapq
 from collections.abc import Iterator
 
@@ -88,6 +89,7 @@ class Vocabulary:
         self.spelling = np.frombuffer(b"".join(by_id), np.uint8)
         self.length = np.fromiter(map(len, by_id), np.int64, size)
         self.begin = np.cumsum(self.length) - self.length
+        self.digest = hashlib.sha256(self.spelling.tobytes() + self.length.tobytes()).digest()
 
     @classmethod
     def from_lines(cls, lines: list[str]) -> Vocabulary:
@@ -140,13 +142,13 @@ def load_vocabulary(spark: SparkSession, path: str) -> Broadcast:
 
 
 @functools.lru_cache(maxsize=2)
-def _memo_of(key: int) -> list[Memo]:
+def _memo_of(digest: bytes) -> list[Memo]:
     """A place for the memo of one vocabulary, kept between a worker's tasks."""
     return []
 
 
 def memo(vocabulary: Broadcast) -> Memo:
-    held = _memo_of(hash(tuple(vocabulary.value.length[:4096].tolist())))
+    held = _memo_of(vocabulary.value.digest)
     if not held:
         held.append(Memo(vocabulary.value.encode))
     return held[0]
