@@ -75,20 +75,21 @@ def _has_random_window(text: Column) -> Column:
         tests = (window.rlike(pattern) & (bits >= needed) for _, pattern, needed in CLASSES)
         return reduce(Column.__or__, tests)
 
-    def slide(a: Column, i: Column) -> Column:
-        low = F.greatest(i - WINDOW, F.lit(1))
-        enters, leaves = F.substring(text, i, F.lit(1)), F.substring(text, low, F.lit(1))
-        n_in = count(F.substring(text, low, i - low), enters)
-        n_out = count(F.substring(text, low, i - low + 1), leaves)
-        change = weight(n_in + 1) - weight(n_in)
-        change += F.when(i > WINDOW, weight(n_out - 1) - weight(n_out)).otherwise(0.0)
-        total = a["total"] + change
-        window = F.substring(text, i - WINDOW + 1, F.lit(WINDOW))
-        found = (i >= WINDOW) & random(window, F.log2(F.lit(float(WINDOW))) - total / WINDOW)
-        return F.when(a["found"], a).otherwise(F.struct(total.alias("total"), found.alias("found")))
-
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(False).alias("found"))
-    slid = F.aggregate(F.sequence(F.lit(1), F.length(text)), start, slide, lambda a: a["found"])
+    def slide(a: Column, enters: Column) -> Column:
+        # Only the window's own characters are looked at, so the time grows with the length alone.
+        window, full = a["window"], F.length(a["window"]) == WINDOW
+        n_out = count(window, F.substring(window, 1, 1))
+        left = F.when(full, F.substring(window, 2, WINDOW)).otherwise(window)
+        n_in = count(left, enters)
+        total = a["total"] + weight(n_in + 1) - weight(n_in)
+        total += F.when(full, weight(n_out - 1) - weight(n_out)).otherwise(0.0)
+        window = F.concat(left, enters)
+        found = (F.length(window) == WINDOW) & random(window, F.log2(F.lit(float(WINDOW))) - total / WINDOW)
+        now = F.struct(total.alias("total"), window.alias("window"), found.alias("found"))
+        return F.when(a["found"], a).otherwise(now)
+
+    start = F.struct(F.lit(0.0).alias("total"), F.lit("").alias("window"), F.lit(False).alias("found"))
+    slid = F.aggregate(F.split(text, ""), start, slide, lambda a: a["found"])
     return F.when(F.length(text) >= WINDOW, slid).otherwise(False)
 
 
