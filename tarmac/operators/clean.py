@@ -34,7 +34,7 @@ INCOMPLETE = "incomplete"
 CANCELLED = "cancelled"
 OTHER_AIRPORT = "other_airport"
 
-def _flight_date() -> Column:
+def flight_date() -> Column:
     return calendar_date("year", "month", "day_of_month")
 
 
@@ -46,7 +46,7 @@ def _serves(airports: Sequence[str]) -> Column:
 def reject_reason(airports: Sequence[str] = STUDY_AIRPORTS) -> Column:
     """First cleaning rule a raw flight row breaks, or NULL when it is kept."""
     return (
-        F.when(any_null(FLIGHT_COLUMNS) | _flight_date().isNull(), F.lit(INCOMPLETE))
+        F.when(any_null(FLIGHT_COLUMNS) | flight_date().isNull(), F.lit(INCOMPLETE))
         .when(F.col("cancelled") == 1.0, F.lit(CANCELLED))
         .when(~F.coalesce(_serves(airports), F.lit(False)), F.lit(OTHER_AIRPORT))
     )
@@ -66,7 +66,7 @@ def keep_rule(airports: Sequence[str] = STUDY_AIRPORTS) -> Column:
     cond = F.lit(True)
     for c in FLIGHT_COLUMNS:
         cond = cond & F.col(c).isNotNull()
-    return cond & _flight_date().isNotNull() & (F.col("cancelled") != 1.0) & _serves(airports)
+    return cond & flight_date().isNotNull() & (F.col("cancelled") != 1.0) & _serves(airports)
 
 
 def kept_flights(records: DataFrame, airports: Sequence[str] = STUDY_AIRPORTS) -> DataFrame:
@@ -81,7 +81,7 @@ def clean_flights(records: DataFrame, airports: Sequence[str] = STUDY_AIRPORTS)
     lie outside the list when the destination qualifies.
     """
     return kept_flights(records, airports).select(
-        _flight_date().alias("flight_date"),
+        flight_date().alias("flight_date"),
         airport_code("origin").alias("origin"),
         "dep_delay",
         "arr_delay",
@@ -120,7 +120,7 @@ def flight_rejects(records: DataFrame, airports: Sequence[str] = STUDY_AIRPORTS)
 def flight_key_columns() -> list[Column]:
     """Identity of a flight: date, carrier, number, route and scheduled time."""
     return [
-        _flight_date().alias("flight_date"),
+        flight_date().alias("flight_date"),
         F.col("carrier"),
         F.col("flight_number"),
         airport_code("origin").alias("origin"),

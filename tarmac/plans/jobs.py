@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import STUDY_AIRPORTS
-from tarmac.operators import clean, reports, upsert
+from tarmac.operators import clean, deliveries, reports, summaries, upsert
 from tarmac.operators.features import FEATURE_COLUMNS
 from tarmac.plans import stages
-from tarmac.sources import sinks, tables
+from tarmac.sources import schemas, sinks, tables
 
 # ---------------------------------------------------------------- ingestion
 
@@ -156,8 +156,15 @@ def publish_delay_reports(
     The features are scanned once, into the report cube, which is stored;
     each published table is a small roll-up of the stored cube.
     """
+    return publish_cube(spark, reports.report_cube(features), out_dir, airports)
+
+
+def publish_cube(
+    spark: SparkSession, cube: DataFrame, out_dir: str, airports: Sequence[str] = STUDY_AIRPORTS
+) -> DataFrame:
+    """Store a report cube, publish every report table from it and return all reports."""
     cube_path = f"{out_dir}/report_cube"
-    sinks.write_parquet(reports.report_cube(features), cube_path)
+    sinks.write_parquet(cube, cube_path)
     cube = spark.read.parquet(cube_path)
     tables_to_publish = reports.published_reports(cube, airports)
     # The tables are small and independent: write them from a few threads so
@@ -172,6 +179,42 @@ def publish_delay_reports(
     return reports.delay_reports_long(cube)
 
 
+def update_delay_reports(
+    spark: SparkSession,
+    tables_dir: str,
+    counts_dir: str,
+    out_dir: str,
+    airports: Sequence[str] = STUDY_AIRPORTS,
+) -> DataFrame:
+    """Publish the delay reports anew, reading only flight files that changed since the last call.
+
+    Returns what each delivered file added per airport.  ``counts_dir`` keeps the
+    counts of every file and belongs to one list of airports.
+    """
+    counts = summaries.update_summary(
+        spark,
+        tables.table_path(tables_dir, "flight_records"),
+        schemas.FLIGHT_RECORDS,
+        lambda records: deliveries.daily_counts(records, airports),
+        counts_dir,
+    )
+    joined = deliveries.joined_counts(counts, stages.clean_weather(spark, tables_dir))
+    publish_cube(spark, deliveries.report_cube(joined), out_dir, airports)
+    return deliveries.delay_history(counts, joined)
+
+
+def profile_new_files(spark: SparkSession, tables_dir: str, values_dir: str) -> DataFrame:
+    """Profile every delivered flight file; only files that are new since the last call are read."""
+    counts = summaries.update_summary(
+        spark,
+        tables.table_path(tables_dir, "flight_records"),
+        schemas.FLIGHT_RECORDS,
+        deliveries.value_counts,
+        values_dir,
+    )
+    return deliveries.delivery_profile(counts)
+
+
 # ------------------------------------------------------------------ scoring
 
 

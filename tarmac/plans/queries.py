@@ -215,6 +215,16 @@ def publish_delay_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def update_delay_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each delivered flight file added per airport; all report tables are brought up to date."""
+    return jobs.update_delay_reports(
+        spark,
+        tables_dir,
+        lasting_dir(spark, tables_dir, "report_counts"),
+        output_dir(spark, tables_dir, "tables"),
+    )
+
+
 def sql_over_features(
     spark: SparkSession, tables_dir: str, sql: str = views.DISTANCE_DELAYS_BY_AIRPORT
 ) -> DataFrame:
@@ -255,6 +265,10 @@ def profile_max_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.profile_max_length(tables.read_flight_records(spark, tables_dir))
 
 
+def profile_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.profile_new_files(spark, tables_dir, lasting_dir(spark, tables_dir, "known_values"))
+
+
 def profile_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.profile_distinct_approx(tables.read_flight_records(spark, tables_dir))
 

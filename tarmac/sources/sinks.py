@@ -34,16 +34,28 @@ def write_parquet(
 def publish_table(
     df: DataFrame, name: str, location: str, partition_by: Sequence[str] = ()
 ) -> None:
-    """Drop-and-recreate catalog table ``name`` stored as Parquet at ``location``."""
-    w = (
-        df.write.mode("overwrite")
-        .format("parquet")
-        .option("path", location)
-        .option("partitionOverwriteMode", "static")
-    )
+    """Store ``df`` as Parquet at ``location`` and make it the catalog table ``name``.
+
+    The files are finished before the catalog is touched.  A table that exists with
+    the same columns is then pointed at them in one step, so a reader finds the old
+    rows or the new ones, never a part and never a missing table.  ``location``
+    should be a new folder: whoever has the old rows open can go on reading them.
+    Partitioned tables and tables with other columns are dropped and created again.
+    """
+    spark = df.sparkSession
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.saveAsTable(name)
+        w = df.write.mode("overwrite").format("parquet").option("path", location)
+        w.option("partitionOverwriteMode", "static").partitionBy(*partition_by).saveAsTable(name)
+        return
+    write_parquet(df, location)
+    columns = spark.read.parquet(location).schema
+    if spark.catalog.tableExists(name):
+        table = spark.table(name)
+        if table.schema == columns and not any(c.isPartition for c in spark.catalog.listColumns(name)):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, location, "parquet")
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import airport_code, all_not_null, month_day_year
@@ -39,8 +39,29 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(tables_dir, name)), schemas.TABLES[name])
 
 
-def conform(df: DataFrame, declared) -> DataFrame:
-    """``df`` with exactly the declared columns, names and types, in order."""
+def read_table_with_file(spark: SparkSession, path: str, declared) -> DataFrame:
+    """The Parquet table at ``path`` as declared, and the stored ``file`` of each row.
+
+    A filter on ``file`` leaves all other files unread.
+    """
+    return conform(spark.read.parquet(path), declared, F.col("_metadata.file_path").alias("file"))
+
+
+def stored_files(spark: SparkSession, path: str) -> DataFrame:
+    """Name, size and time of change of every file at ``path``; their content isn't read."""
+    return (
+        spark.read.format("binaryFile")
+        .load(path)
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_size").alias("size"),
+            F.col("_metadata.file_modification_time").alias("modified"),
+        )
+    )
+
+
+def conform(df: DataFrame, declared, *more: Column) -> DataFrame:
+    """``df`` with exactly the declared columns, names and types, in order, then ``more``."""
     stored = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for field in declared.fields:
@@ -50,7 +71,7 @@ def conform(df: DataFrame, declared) -> DataFrame:
             cols.append(F.col(field.name))
         else:
             cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *more)
 
 
 def read_flight_records(spark: SparkSession, tables_dir: str) -> DataFrame:
