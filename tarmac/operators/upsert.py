@@ -152,4 +152,6 @@ def merge_flights(
 def read_flight_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The table as the last finished merge left it."""
     last = _log(spark, table_path).orderBy(F.desc("step")).first()
-    return _rows_of(_versions(spark, table_path), last["months"] if last else {})
+    if last is None:
+        return spark.createDataFrame([], STORED).select(*OUTPUT)
+    return _rows_of(_versions(spark, table_path), last["months"])

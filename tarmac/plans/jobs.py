@@ -20,7 +20,17 @@ from tarmac import STUDY_AIRPORTS
 from tarmac.operators import clean, deliveries, reports, summaries, upsert
 from tarmac.operators.features import FEATURE_COLUMNS
 from tarmac.plans import stages
-from tarmac.sources import schemas, sinks, tables
+from tarmac.session import lasting_dir
+from tarmac.sources import schemas, sinks, tables, versions
+
+# Raise this number with any change to how feature rows are made, so that none stored before it is used.
+FEATURE_RULES = 1
+
+# Declared, since a folder without any feature row has no file to read the columns from.
+STORED_FEATURES = (
+    "flight_date date, airport string, avg_wind double, precip double, snow double, max_temp int, "
+    "min_temp int, dep_delay double, arr_delay double, distance double, label int, month string, year int"
+)
 
 # ---------------------------------------------------------------- ingestion
 
@@ -126,6 +136,17 @@ def store_features(
     write_features(stages.flight_weather_features(spark, tables_dir, airports), out_dir)
 
 
+def shared_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature rows of the tables, stored once for all jobs until a table's files change."""
+    inputs = [tables.table_path(tables_dir, t) for t in ("flight_records", "weather_daily", "climate_normals")]
+    state = f"{FEATURE_RULES}:{versions.fingerprint(spark, *inputs)}"
+    path = lasting_dir(spark, tables_dir, "features")
+    folder = versions.latest(spark, path, state) or versions.create(
+        spark, path, lambda folder: store_features(spark, tables_dir, folder), state
+    )
+    return read_features(spark, folder)
+
+
 def write_features(features: DataFrame, out_dir: str) -> None:
     """Write feature rows partitioned by flight year."""
     sinks.write_parquet(
@@ -134,12 +155,13 @@ def write_features(features: DataFrame, out_dir: str) -> None:
 
 
 def read_features(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).select(*FEATURE_COLUMNS)
+    return spark.read.schema(STORED_FEATURES).parquet(out_dir).select(*FEATURE_COLUMNS)
 
 
 def read_features_of_year(spark: SparkSession, out_dir: str, year: int) -> DataFrame:
     """Feature rows of one year; only that year's folder is scanned."""
-    return spark.read.parquet(out_dir).where(F.col("year") == year).select(*FEATURE_COLUMNS)
+    stored = spark.read.schema(STORED_FEATURES).parquet(out_dir)
+    return stored.where(F.col("year") == year).select(*FEATURE_COLUMNS)
 
 
 # ------------------------------------------------------------------ reports

@@ -17,9 +17,10 @@ from tarmac import STUDY_AIRPORTS, WIDE_AIRPORTS
 from tarmac.operators import aircraft, clean, features, forecast, models, profile, reports, scoring
 from tarmac.plans import jobs, regression, stages, study, training, views
 from tarmac.session import lasting_dir, output_dir
-from tarmac.sources import sinks, tables
+from tarmac.sources import sinks, tables, versions
 from tarmac.sources.schemas import SCORING_VALUES
 from tarmac.streaming import jobs as streams
+from tarmac.streaming.progress import run_over_files
 
 # ------------------------------------------------------------------ sources
 
@@ -106,9 +107,7 @@ def weather_gap_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flight_weather_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = output_dir(spark, tables_dir, "features")
-    jobs.store_features(spark, tables_dir, out)
-    return jobs.read_features(spark, out)
+    return jobs.shared_features(spark, tables_dir)
 
 
 def weather_join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,17 +275,12 @@ def profile_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- models
 
 
-def _model_rows(spark: SparkSession, tables_dir: str, query: str) -> DataFrame:
-    """Model rows read back from features stored in ``query``'s own folder.
-
-    Each query keeps its own copy, so running one query never replaces the
-    files another query's result still reads.
-    """
-    return training.stored_model_rows(spark, tables_dir, output_dir(spark, tables_dir, query))
+def _model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.assemble_features(jobs.shared_features(spark, tables_dir))
 
 
 def _fit_and_predict(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    rows = _model_rows(spark, tables_dir, name)
+    rows = _model_rows(spark, tables_dir)
     model = models.fit(name, models.train_rows(rows))
     if name in models.SAVED_MODELS:
         path = training.model_path(output_dir(spark, tables_dir, "single_models"), name)
@@ -303,11 +297,11 @@ def analyze_and_train(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model_rows(spark, tables_dir, "assemble_features")
+    return models.assemble_features(stages.flight_weather_features(spark, tables_dir))
 
 
 def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.standardize(_model_rows(spark, tables_dir, "standardize"))
+    return models.standardize(_model_rows(spark, tables_dir))
 
 
 def logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -327,7 +321,7 @@ def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = _model_rows(spark, tables_dir, "logistic_coefficients")
+    rows = _model_rows(spark, tables_dir)
     model = models.fit(models.LOGISTIC, models.train_rows(rows))
     return spark.createDataFrame(
         models.coefficients(model), "position int, feature string, coefficient double"
@@ -335,12 +329,12 @@ def logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rule_confusion_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    test = models.test_rows(_model_rows(spark, tables_dir, "rule_confusion_metrics"))
+    test = models.test_rows(assemble_features(spark, tables_dir))
     return models.confusion_metrics(models.rule_predictions(test))
 
 
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = _model_rows(spark, tables_dir, "compare_models")
+    rows = _model_rows(spark, tables_dir)
     train = models.train_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
     test = models.test_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
     fitted = training.fit_models(train)
@@ -351,10 +345,8 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out).orderBy("model")
 
 
-def _variant_predictions(spark: SparkSession, tables_dir: str, query: str) -> DataFrame:
-    features_dir = output_dir(spark, tables_dir, query, "features")
-    jobs.store_features(spark, tables_dir, features_dir)
-    rows = models.variant_rows(jobs.read_features(spark, features_dir))
+def _variant_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = models.variant_rows(jobs.shared_features(spark, tables_dir))
     model = models.fit(models.LOGISTIC, models.train_rows(rows), models.VARIANT_FEATURES)
     return models.score(model, models.test_rows(rows)).select(
         "flight_date", "airport", "label", "prediction"
@@ -362,17 +354,15 @@ def _variant_predictions(spark: SparkSession, tables_dir: str, query: str) -> Da
 
 
 def logistic_regression_20min(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _variant_predictions(spark, tables_dir, "logistic_regression_20min")
+    return _variant_predictions(spark, tables_dir)
 
 
 def analyze_logistic_20min(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.confusion_metrics(
-        _variant_predictions(spark, tables_dir, "analyze_logistic_20min")
-    ).drop("total")
+    return models.confusion_metrics(_variant_predictions(spark, tables_dir)).drop("total")
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = _model_rows(spark, tables_dir, "model_roundtrip")
+    rows = _model_rows(spark, tables_dir)
     train = models.train_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
     test = models.test_rows(rows)
     out = output_dir(spark, tables_dir, "roundtrip")
@@ -473,15 +463,15 @@ def predict_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_delay_chance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chance of a late departure per request, from what is known before the flight."""
-    features_dir = output_dir(spark, tables_dir, "request_delay_chance", "features")
-    jobs.store_features(spark, tables_dir, features_dir)
     rows = models.assemble_features(
-        jobs.read_features(spark, features_dir), feature_cols=models.CHANCE_FEATURES
+        jobs.shared_features(spark, tables_dir), feature_cols=models.CHANCE_FEATURES
     )
     train = models.train_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
     model = models.logistic_pipeline(models.CHANCE_FEATURES, intercept=True).fit(train)
     train.unpersist()
-    training.save_model(model, lasting_dir(spark, tables_dir, "delay_chance_model"))
+    training.save_models(
+        spark, {"delay_chance": model}, lasting_dir(spark, tables_dir, "delay_chance_model")
+    )
     chances = models.late_chance(model, _request_rows(spark, tables_dir)).select("request_id", "chance")
     return _published(spark, tables_dir, "request_delay_chance", chances)
 
@@ -501,56 +491,62 @@ def delay_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 
-def _stream_dirs(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
-    """Output and progress of a stream; a later application goes on from them."""
-    base = lasting_dir(spark, tables_dir, "streams", name)
-    return f"{base}/out", f"{base}/checkpoint"
-
-
 def _files(tables_dir: str, name: str) -> str:
     """A pattern for a table's files, which a file stream takes for one file as for a folder."""
     return f"{tables_dir}/{name}.parque[t]"
 
 
 def stream_clean_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ckpt = _stream_dirs(spark, tables_dir, "clean_flights")
-    streams.stream_clean_flights(spark, _files(tables_dir, "flight_records"), out, ckpt, max_files=24)
+    flights = _files(tables_dir, "flight_records")
+    out = run_over_files(
+        spark,
+        lasting_dir(spark, tables_dir, "streams", "clean_flights"),
+        [flights],
+        lambda out, ckpt: streams.stream_clean_flights(spark, flights, out, ckpt, max_files=24),
+    )
     return spark.read.parquet(out)
 
 
 def stream_airport_delay_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ckpt = _stream_dirs(spark, tables_dir, "airport_delay_pct")
-    streams.stream_airport_delay_pct(
+    flights = _files(tables_dir, "flight_records")
+    weather = tables.read_weather_daily(spark, tables_dir)
+    normals = tables.read_climate_normals(spark, tables_dir)
+    out = run_over_files(
         spark,
-        _files(tables_dir, "flight_records"),
-        tables.read_weather_daily(spark, tables_dir),
-        tables.read_climate_normals(spark, tables_dir),
-        out,
-        ckpt,
-        max_files=24,
+        lasting_dir(spark, tables_dir, "streams", "airport_delay_pct"),
+        [flights],
+        lambda out, ckpt: streams.stream_airport_delay_pct(
+            spark, flights, weather, normals, out, ckpt, max_files=24
+        ),
+        # Days that gain or lose their weather change totals of flights long taken.
+        inputs=versions.fingerprint(spark, tables.table_path(tables_dir, "weather_daily")),
     )
     return streams.current_totals(spark, out).select("airport", "flights", "delayed", "delay_pct")
 
 
 def stream_request_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdicts stay as they were given, also when forecasts or models change later."""
     model = training.saved_models(spark, tables_dir, (models.LOGISTIC,))[models.LOGISTIC]
-    out, ckpt = _stream_dirs(spark, tables_dir, "request_verdicts")
-    streams.stream_request_verdicts(
+    requests = _files(tables_dir, "delay_requests")
+    periods = tables.read_forecast_periods(spark, tables_dir)
+    normals = tables.read_climate_normals(spark, tables_dir)
+    out = run_over_files(
         spark,
-        _files(tables_dir, "delay_requests"),
-        tables.read_forecast_periods(spark, tables_dir),
-        tables.read_climate_normals(spark, tables_dir),
-        model,
-        out,
-        ckpt,
-        max_files=5,
+        lasting_dir(spark, tables_dir, "streams", "request_verdicts"),
+        [requests],
+        lambda out, ckpt: streams.stream_request_verdicts(
+            spark, requests, periods, normals, model, out, ckpt, max_files=5
+        ),
     )
     return spark.read.parquet(out)
 
 
 def stream_request_verdicts_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ckpt = _stream_dirs(spark, tables_dir, "verdict_waits")
-    streams.stream_verdict_waits(
-        spark, _files(tables_dir, "delay_requests"), _files(tables_dir, "verdict_log"), out, ckpt
+    requests, log = _files(tables_dir, "delay_requests"), _files(tables_dir, "verdict_log")
+    out = run_over_files(
+        spark,
+        lasting_dir(spark, tables_dir, "streams", "verdict_waits"),
+        [requests, log],
+        lambda out, ckpt: streams.stream_verdict_waits(spark, requests, log, out, ckpt),
     )
     return _published(spark, tables_dir, "request_waits", streams.verdict_waits(spark, out))

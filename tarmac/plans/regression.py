@@ -42,9 +42,7 @@ def delay_regression(spark: SparkSession, tables_dir: str, out_dir: str) -> Data
     Terms: the intercept and one coefficient per predictor, then the test
     year's RMSE, MAE and R squared, and the row counts of both years.
     """
-    features_dir = os.path.join(out_dir, "features")
-    jobs.store_features(spark, tables_dir, features_dir)
-    rows = regression_rows(jobs.read_features(spark, features_dir))
+    rows = regression_rows(jobs.shared_features(spark, tables_dir))
     train = rows.where(F.col("year") == TRAIN_YEAR)
     test = rows.where(F.col("year") == TEST_YEAR)
     pipeline = Pipeline(

@@ -34,13 +34,13 @@ def run_full_study(
     joined = jobs.read_features(spark, f"{out_dir}/features")
     training.report_and_train(spark, joined, out_dir, models_dir)
 
-    model = training.load_model(training.model_path(models_dir, models.LOGISTIC))
+    saved = training.load_models(spark, models_dir, (models.LOGISTIC,))
     rows = forecast.scoring_rows_for_requests(
         requests,
         tables.read_forecast_periods(spark, tables_dir),
         tables.read_climate_normals(spark, tables_dir),
     )
-    answers = scoring.request_verdicts({models.LOGISTIC: model}, rows)
+    answers = scoring.request_verdicts(saved, rows)
     sinks.publish_table(
         answers.select("request_id", "prediction", "verdict"),
         "request_verdicts",

@@ -1,6 +1,6 @@
 """The analysis job: features, reports, four classifiers, saved models.
 
-``analyze_and_train`` is the main batch job.  It stores the feature rows
+``analyze_and_train`` is the main batch job.  It takes the stored feature rows,
 partitioned by year (so the training and test sets are read by partition
 pruning), publishes the delay reports from them, trains the four model
 families on the training year, saves three of them for the scoring jobs,
@@ -14,6 +14,7 @@ released when the job ends.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
@@ -25,7 +26,7 @@ from tarmac import STUDY_AIRPORTS
 from tarmac.operators import models as m
 from tarmac.plans import jobs
 from tarmac.session import lasting_dir, output_dir
-from tarmac.sources import sinks
+from tarmac.sources import sinks, versions
 
 
 def analysis_dir(spark: SparkSession, tables_dir: str) -> str:
@@ -37,11 +38,20 @@ def model_path(out_dir: str, name: str) -> str:
     return os.path.join(out_dir, "models", name)
 
 
-def stored_model_rows(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Store the feature rows under ``out_dir`` and return the model rows."""
-    features_dir = os.path.join(out_dir, "features")
-    jobs.store_features(spark, tables_dir, features_dir)
-    return m.assemble_features(jobs.read_features(spark, features_dir))
+def save_models(spark: SparkSession, fitted: Mapping[str, PipelineModel], models_dir: str) -> None:
+    """Save models together as the newest version; a save that stops leaves the last one in use."""
+
+    def write(folder: str) -> None:
+        for name, model in fitted.items():
+            save_model(model, model_path(folder, name))
+
+    versions.create(spark, models_dir, write)
+
+
+def load_models(spark: SparkSession, models_dir: str, names=m.SAVED_MODELS) -> dict[str, PipelineModel]:
+    """Models of the newest version that was saved whole; none if there is no such version."""
+    folder = versions.latest(spark, models_dir)
+    return {name: load_model(model_path(folder, name)) for name in names} if folder else {}
 
 
 def fit_models(
@@ -84,13 +94,11 @@ def load_model(path: str) -> PipelineModel:
 def analyze_and_train(spark: SparkSession, tables_dir: str, models_dir: str) -> DataFrame:
     """Run the whole analysis; returns the stored model comparison.
 
-    Models go to ``models_dir`` and replace earlier ones; all else goes to a
-    folder of this run.
+    Models become the newest version in ``models_dir``; reports and the
+    comparison go to a folder of this run.
     """
-    out_dir = output_dir(spark, tables_dir, "analysis")
-    features_dir = os.path.join(out_dir, "features")
-    jobs.store_features(spark, tables_dir, features_dir)
-    return report_and_train(spark, jobs.read_features(spark, features_dir), out_dir, models_dir)
+    features = jobs.shared_features(spark, tables_dir)
+    return report_and_train(spark, features, output_dir(spark, tables_dir, "analysis"), models_dir)
 
 
 def report_and_train(
@@ -113,8 +121,7 @@ def report_and_train(
         )
         try:
             fitted = fit_models(train)
-            for name in m.SAVED_MODELS:
-                save_model(fitted[name], model_path(models_dir, name))
+            save_models(spark, {name: fitted[name] for name in m.SAVED_MODELS}, models_dir)
             sinks.write_parquet(m.compare(test_predictions(fitted, test)), metrics_path)
         finally:
             train.unpersist()
@@ -126,9 +133,9 @@ def report_and_train(
 def saved_models(spark: SparkSession, tables_dir: str, names=m.SAVED_MODELS) -> dict:
     """The models the analysis job saved for these tables, training them if there are none.
 
-    Only a missing model starts a training; any other failure to load is raised.
+    Only the lack of a whole version starts a training; a failure to load is raised.
     """
     out = analysis_dir(spark, tables_dir)
-    if not all(sinks.is_complete(spark, f"{model_path(out, name)}/metadata") for name in names):
+    if versions.latest(spark, out) is None:
         analyze_and_train(spark, tables_dir, out)
-    return {name: load_model(model_path(out, name)) for name in names}
+    return load_models(spark, out, names)
