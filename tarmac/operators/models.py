@@ -147,8 +147,10 @@ def _outputs(est):
     return est.setPredictionCol(_PRED).setRawPredictionCol(_RAW)
 
 
-def logistic_pipeline(feature_cols: Sequence[str] = FEATURES, intercept: bool = False) -> Pipeline:
-    """Logistic regression without penalty, fitted by L-BFGS."""
+def logistic_pipeline(
+    feature_cols: Sequence[str] = FEATURES, intercept: bool = False, weight: str | None = None
+) -> Pipeline:
+    """Logistic regression without penalty, fitted by L-BFGS; rows may carry a ``weight``."""
     lr = LogisticRegression(
         featuresCol=_VEC,
         labelCol="label",
@@ -160,6 +162,8 @@ def logistic_pipeline(feature_cols: Sequence[str] = FEATURES, intercept: bool =
         family="binomial",
     )
     _outputs(lr).setProbabilityCol(_PROB)
+    if weight:
+        lr.setWeightCol(weight)
     return Pipeline(stages=[_assembler(feature_cols), lr])
 
 

@@ -54,8 +54,10 @@ def _is_text(data_type: str) -> bool:
     return data_type == "string"
 
 
-def _value_pairs(df: DataFrame, spec: Sequence[tuple[str, str]], complete: Column) -> DataFrame:
-    """One (column_name, num, txt) row per profiled column and input row.
+def _value_pairs(
+    df: DataFrame, spec: Sequence[tuple[str, str]], complete: Column, *keep: str
+) -> DataFrame:
+    """One (column_name, num, txt) row per profiled column and input row, after columns to ``keep``.
 
     Numeric values are kept only on complete rows; NULL values are dropped.
     """
@@ -71,7 +73,7 @@ def _value_pairs(df: DataFrame, spec: Sequence[tuple[str, str]], complete: Colum
             F.struct(F.lit(name).alias("column_name"), num.alias("num"), txt.alias("txt"))
         )
     return (
-        df.select(F.inline(F.array(*entries)))
+        df.select(*keep, F.inline(F.array(*entries)))
         .where(F.col("num").isNotNull() | F.col("txt").isNotNull())
     )
 
@@ -181,30 +183,26 @@ def profile_distinct(records: DataFrame) -> DataFrame:
     return profile_flights(records).select("column_name", "n_distinct")
 
 
-def profile_distinct_approx(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts in one pass; relative error about ``rsd``.
+def value_sketches(records: DataFrame) -> DataFrame:
+    """One sketch of the values per file and profiled column (HyperLogLog, 16,384 registers).
 
-    Rows are unpivoted into (column, value) pairs and each column gets one
-    sketch, built per partition and merged -- the values themselves are never
-    shuffled, so the cost does not grow with the number of distinct values.
-    One sketch per group keeps the aggregation buffer small enough for
-    generated code, which a single row of thirteen sketches is not.
+    Sketches are built on each partition and merged, so no values are shuffled, and
+    sketches of different files can be merged later.
     """
-    spark = records.sparkSession
-    pairs = _value_pairs(records, FLIGHT_PROFILE, all_not_null(FLIGHT_COLUMNS))
-    number = F.when(F.col("num") == 0.0, F.lit(0.0)).otherwise(F.col("num"))
-    sketches = pairs.groupBy("column_name").agg(
-        (F.approx_count_distinct(number, rsd) + F.approx_count_distinct("txt", rsd)).alias("n")
-    )
-    # ``sketches`` has at most one row per profiled column.
+    pairs = _value_pairs(records, FLIGHT_PROFILE, all_not_null(FLIGHT_COLUMNS), "file")
+    value = F.xxhash64(F.col("num") + 0.0, "txt")  # -0.0 becomes 0.0
+    return pairs.groupBy("file", "column_name").agg(F.hll_sketch_agg(value, F.lit(14)).alias("sketch"))
+
+
+def distinct_approx(sketches: DataFrame) -> DataFrame:
+    """Distinct values per profiled column from sketches; standard error 0.8 percent."""
+    merged = sketches.groupBy("column_name").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n"))
+    # ``merged`` has at most one row per profiled column.
     return (
-        _column_list(spark, FLIGHT_PROFILE)
-        .join(F.broadcast(sketches), "column_name", "left")
+        _column_list(sketches.sparkSession, FLIGHT_PROFILE)
+        .join(F.broadcast(merged), "column_name", "left")
         .orderBy("_pos")
-        .select(
-            "column_name",
-            F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("n_distinct_approx"),
-        )
+        .select("column_name", F.coalesce("n", F.lit(0)).cast("double").alias("n_distinct_approx"))
     )
 
 

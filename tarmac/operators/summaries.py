@@ -38,6 +38,11 @@ def _listed(spark: SparkSession, summary_path: str) -> tuple[int, DataFrame]:
     return step, lists.where(F.col("step") == step).drop("step")
 
 
+def _list_files(files: DataFrame, summary_path: str, step: int) -> None:
+    """Finish an update: one file, which is there as a whole or not at all."""
+    files.coalesce(1).write.parquet(f"{summary_path}/files/step={step}")
+
+
 def update_summary(
     spark: SparkSession,
     table_path: str,
@@ -62,8 +67,7 @@ def update_summary(
         if len(new) < n_files:
             rows = rows.where(F.col("file").isin(new))
         summarise(rows).write.parquet(f"{summary_path}/rows/part={part}")
-        listed = now.fillna({"part": part}).coalesce(1)
-        listed.write.parquet(f"{summary_path}/files/step={step + 1}")
+        _list_files(now.fillna({"part": part}), summary_path, step + 1)
     now.unpersist()
     current = _listed(spark, summary_path)[1].select("part", "file")
     return spark.read.parquet(f"{summary_path}/rows").join(current, ["part", "file"]).drop("part", "file")

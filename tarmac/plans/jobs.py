@@ -10,14 +10,14 @@ the later steps.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import STUDY_AIRPORTS
-from tarmac.operators import clean, deliveries, reports, summaries, upsert
+from tarmac.operators import clean, deliveries, profile, reports, summaries, upsert
 from tarmac.operators.features import FEATURE_COLUMNS
 from tarmac.plans import stages
 from tarmac.session import lasting_dir
@@ -213,12 +213,8 @@ def update_delay_reports(
     Returns what each delivered file added per airport.  ``counts_dir`` keeps the
     counts of every file and belongs to one list of airports.
     """
-    counts = summaries.update_summary(
-        spark,
-        tables.table_path(tables_dir, "flight_records"),
-        schemas.FLIGHT_RECORDS,
-        lambda records: deliveries.daily_counts(records, airports),
-        counts_dir,
+    counts = _flight_summary(
+        spark, tables_dir, lambda records: deliveries.daily_counts(records, airports), counts_dir
     )
     joined = deliveries.joined_counts(counts, stages.clean_weather(spark, tables_dir))
     publish_cube(spark, deliveries.report_cube(joined), out_dir, airports)
@@ -227,14 +223,23 @@ def update_delay_reports(
 
 def profile_new_files(spark: SparkSession, tables_dir: str, values_dir: str) -> DataFrame:
     """Profile every delivered flight file; only files that are new since the last call are read."""
-    counts = summaries.update_summary(
-        spark,
-        tables.table_path(tables_dir, "flight_records"),
-        schemas.FLIGHT_RECORDS,
-        deliveries.value_counts,
-        values_dir,
+    return deliveries.delivery_profile(
+        _flight_summary(spark, tables_dir, deliveries.value_counts, values_dir)
     )
-    return deliveries.delivery_profile(counts)
+
+
+def profile_distinct_approx(spark: SparkSession, tables_dir: str, sketches_dir: str) -> DataFrame:
+    """Approximate distinct counts; only files that are new since the last call are read."""
+    return profile.distinct_approx(
+        _flight_summary(spark, tables_dir, profile.value_sketches, sketches_dir)
+    )
+
+
+def _flight_summary(
+    spark: SparkSession, tables_dir: str, summarise: Callable[[DataFrame], DataFrame], path: str
+) -> DataFrame:
+    table = tables.table_path(tables_dir, "flight_records")
+    return summaries.update_summary(spark, table, schemas.FLIGHT_RECORDS, summarise, path)
 
 
 # ------------------------------------------------------------------ scoring

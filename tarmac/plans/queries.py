@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from tarmac import STUDY_AIRPORTS, WIDE_AIRPORTS
-from tarmac.operators import aircraft, clean, features, forecast, models, profile, reports, scoring
-from tarmac.plans import jobs, regression, stages, study, training, views
+from tarmac.operators import (
+    aircraft, clean, features, forecast, models, profile, reports, scoring, weather,
+)
+from tarmac.plans import chances, jobs, regression, stages, study, training, views
 from tarmac.session import lasting_dir, output_dir
 from tarmac.sources import sinks, tables, versions
 from tarmac.sources.schemas import SCORING_VALUES
@@ -96,6 +98,11 @@ def weather_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def build_climate_normals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    normals = weather.climate_normals(tables.read_weather_daily(spark, tables_dir))
+    return _published(spark, tables_dir, "built_climate_normals", normals)
+
+
 def weather_gap_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.weather_gap_counts(
         tables.read_weather_daily(spark, tables_dir),
@@ -203,6 +210,12 @@ def weather_factor_delay_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.weather_factor_delay_pct(stages.flight_weather_features(spark, tables_dir))
 
 
+def disruption_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.disruption_days(
+        tables.read_flight_records(spark, tables_dir), stages.clean_weather(spark, tables_dir)
+    )
+
+
 def inbound_aircraft_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aircraft.inbound_aircraft_delays(tables.read_flight_records(spark, tables_dir))
 
@@ -269,7 +282,7 @@ def profile_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.profile_distinct_approx(tables.read_flight_records(spark, tables_dir))
+    return jobs.profile_distinct_approx(spark, tables_dir, lasting_dir(spark, tables_dir, "value_sketches"))
 
 
 # ------------------------------------------------------------------- models
@@ -472,8 +485,23 @@ def request_delay_chance(spark: SparkSession, tables_dir: str) -> DataFrame:
     training.save_models(
         spark, {"delay_chance": model}, lasting_dir(spark, tables_dir, "delay_chance_model")
     )
-    chances = models.late_chance(model, _request_rows(spark, tables_dir)).select("request_id", "chance")
-    return _published(spark, tables_dir, "request_delay_chance", chances)
+    answers = models.late_chance(model, _request_rows(spark, tables_dir)).select("request_id", "chance")
+    return _published(spark, tables_dir, "request_delay_chance", answers)
+
+
+def retrain_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return chances.retrain_monthly(
+        spark,
+        tables_dir,
+        lasting_dir(spark, tables_dir, "monthly_models"),
+        output_dir(spark, tables_dir, "retrain_monthly"),
+    )
+
+
+def rank_delay_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return chances.rank_delay_factors(
+        spark, tables_dir, output_dir(spark, tables_dir, "rank_delay_factors")
+    )
 
 
 def run_full_study(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -509,14 +537,14 @@ def stream_clean_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_airport_delay_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
     flights = _files(tables_dir, "flight_records")
-    weather = tables.read_weather_daily(spark, tables_dir)
+    daily = tables.read_weather_daily(spark, tables_dir)
     normals = tables.read_climate_normals(spark, tables_dir)
     out = run_over_files(
         spark,
         lasting_dir(spark, tables_dir, "streams", "airport_delay_pct"),
         [flights],
         lambda out, ckpt: streams.stream_airport_delay_pct(
-            spark, flights, weather, normals, out, ckpt, max_files=24
+            spark, flights, daily, normals, out, ckpt, max_files=24
         ),
         # Days that gain or lose their weather change totals of flights long taken.
         inputs=versions.fingerprint(spark, tables.table_path(tables_dir, "weather_daily")),

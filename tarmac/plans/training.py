@@ -38,14 +38,16 @@ def model_path(out_dir: str, name: str) -> str:
     return os.path.join(out_dir, "models", name)
 
 
-def save_models(spark: SparkSession, fitted: Mapping[str, PipelineModel], models_dir: str) -> None:
+def save_models(
+    spark: SparkSession, fitted: Mapping[str, PipelineModel], models_dir: str, inputs: str = ""
+) -> None:
     """Save models together as the newest version; a save that stops leaves the last one in use."""
 
     def write(folder: str) -> None:
         for name, model in fitted.items():
             save_model(model, model_path(folder, name))
 
-    versions.create(spark, models_dir, write)
+    versions.create(spark, models_dir, write, inputs)
 
 
 def load_models(spark: SparkSession, models_dir: str, names=m.SAVED_MODELS) -> dict[str, PipelineModel]:

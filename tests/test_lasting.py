@@ -13,7 +13,7 @@ from tarmac.functions.columns import airport_code
 from tarmac.plans import queries, training
 from tests.compare import spark_rows
 
-FLIGHT_TABLES = ("weather_daily", "climate_normals", "forecast_periods", "delay_requests")
+FLIGHT_TABLES = ("weather_daily", "climate_normals", "forecast_periods", "delay_requests", "verdict_log")
 
 
 @pytest.fixture
@@ -42,6 +42,33 @@ def test_streams_take_files_that_arrive_later(spark, growing):
     assert {r["airport"]: r["flights"] for r in totals.collect()} == before
 
 
+def test_streams_start_anew_after_a_taken_file_was_rewritten(spark, growing, tmp_path):
+    tables_dir, _ = growing
+
+    def rewrite(name, change):
+        written = tmp_path / f"written-{name}"
+        change(spark.read.parquet(f"{tables_dir}/{name}.parquet")).coalesce(1).write.parquet(str(written))
+        [part] = written.glob("*.parquet")
+        target = tmp_path / f"{name}.parquet"
+        shutil.copyfile(part, target / "a.parquet" if target.is_dir() else target)
+
+    def same_as_batch():
+        cleaned = queries.stream_clean_flights(spark, tables_dir)
+        assert Counter(spark_rows(cleaned)) == Counter(spark_rows(queries.clean_flights(spark, tables_dir)))
+        totals = {r["airport"]: r["flights"] for r in queries.stream_airport_delay_pct(spark, tables_dir).collect()}
+        assert totals == dict(spark_rows(queries.airport_flights(spark, tables_dir)))
+        verdicts = queries.stream_request_verdicts(spark, tables_dir)
+        assert Counter(spark_rows(verdicts)) == Counter(spark_rows(queries.delay_verdict(spark, tables_dir)))
+        waits = queries.stream_request_verdicts_latency(spark, tables_dir)
+        requests = spark.read.parquet(f"{tables_dir}/delay_requests.parquet")
+        assert waits.count() == requests.select("request_id").distinct().count()
+
+    same_as_batch()
+    rewrite("flight_records", lambda df: df.where("month > 2").union(df.where("month = 3")))
+    rewrite("delay_requests", lambda df: df.where("request_id % 3 != 0"))
+    same_as_batch()
+
+
 def test_results_stay_readable_while_queries_run_again(spark, sf_small):
     flights, report = queries.clean_flights(spark, sf_small), queries.airport_delay_pct(spark, sf_small)
     want = flights.count(), report.count()
