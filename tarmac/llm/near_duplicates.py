@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm import arrays
 from tarmac.llm.components import components
+from tarmac.llm.row_numbers import with_row_numbers
 from tarmac.llm.storage import stored
 
 BANDS = 40
@@ -224,8 +225,8 @@ def near_duplicates(
     Returns doc_id, n_shingles, component_id (the smallest id reachable over
     links) and kept (true for one document per group).  Null and wordless texts
     have no shingles, link with nothing and are kept.  Rows with a null id are
-    left out; of rows that repeat an id, the group is the one of all their texts.
-    Other columns are ignored.
+    left out.  Rows that repeat an id are documents of their own: each has a row in
+    the result, and at most one of a group is kept.  Other columns are ignored.
 
     Documents with equal shingle sets are first folded into one, so thousands
     of exact copies cost one row.  Then every bucket links its members to one
@@ -239,6 +240,21 @@ def near_duplicates(
     texts = docs.select(
         F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")
     ).where("doc_id is not null")
+    texts, repeat = with_row_numbers(texts)
+    found = _groups(texts.select(F.col("row").alias("doc_id"), "text"), words, percent, bands, band_bins)
+    if not repeat:
+        return found
+    ids = texts.select("row", F.col("doc_id").alias("id"))
+    first = ids.toDF("component_id", "first_id")
+    return (
+        found.join(ids.withColumnRenamed("row", "doc_id"), "doc_id")
+        .join(first, "component_id")
+        .select(F.col("id").alias("doc_id"), "n_shingles", F.col("first_id").alias("component_id"), "kept")
+    )
+
+
+def _groups(texts: DataFrame, words: int, percent: int, bands: int, band_bins: int) -> DataFrame:
+    """:func:`near_duplicates` of texts whose ids are unique and not null."""
     sketches = texts.mapInArrow(
         _sketch("doc_id", "text", words, bands, band_bins),
         "doc_id long, n_shingles long, set_key binary, bands array<long>",

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm import arrays
+from tarmac.llm.row_numbers import with_row_numbers
 
 MINIMISER_WORDS = 2
 BUCKET_BYTES = 4 << 20
@@ -218,9 +219,8 @@ def repeated_passages(
 
     Words end at ASCII white space and count from 0; ranges of a document may
     overlap.  A window is ``words`` consecutive words, so shorter texts, empty
-    texts and nulls have none.  Rows with a null id take no part; rows that
-    repeat an id count as one document.  Equal windows are told by a 64-bit hash
-    of their words.
+    texts and nulls have none.  Rows with a null id take no part, and no id may
+    repeat.  Equal windows are told by a 64-bit hash of their words.
     """
     texts = docs.select(
         F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")
@@ -269,15 +269,17 @@ def remove_repeated_passages(
 
     Returns doc_id, n_words, n_removed and text, the kept words joined by one
     space.  All rows stay: a null text gives an empty one, and a row with a null
-    id keeps all words.  What is repeated is judged on the input, not on what is
+    id keeps all words.  Rows that repeat an id are documents of their own, in the
+    order of their texts.  What is repeated is judged on the input, not on what is
     left.
     """
+    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    texts, _ = with_row_numbers(texts)
     ranges = (
-        repeated_passages(docs, id_column, text_column, words)
-        .groupBy("doc_id")
+        repeated_passages(texts, "row", "text", words)
+        .groupBy(F.col("doc_id").alias("row"))
         .agg(F.collect_list(F.struct("from_word", "to_word")).alias("ranges"))
     )
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return texts.join(ranges, "doc_id", "left").mapInArrow(
+    return texts.join(ranges, "row", "left").mapInArrow(
         _remove, "doc_id long, n_words long, n_removed long, text string"
     )
