@@ -66,7 +66,13 @@ def masked_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str
     edits = F.transform(found, lambda m: m.withField("text", F.lit("<e-mail>")))
     vocabulary = byte_bpe.load_vocabulary(spark, tokenizer_path(tokenizer_dir, BYTE_RANKS))
     docs = _table(spark, tables_dir, "documents").withColumn("edits", edits)
-    return token_counts.count_tokens(docs, vocabulary).drop("edited_text")
+    return token_counts.count_and_edit(docs, vocabulary).select(
+        "doc_id",
+        F.col("n_tokens_before").alias("n_tokens"),
+        F.col("n_tokens").alias("n_tokens_edited"),
+        F.col("n_pretokens_before").alias("n_pretokens"),
+        "n_encoded_again",
+    )
 
 
 def byte_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
