@@ -144,7 +144,7 @@ def fit(
     texts = (
         rows.withColumnRenamed(id_column, "id")
         .join(F.broadcast(chosen), "id")
-        .select(language_column, text_column, long, F.xxhash64("id", F.lit(3)).alias("key"))
+        .select(language_column, F.left(text_column, F.lit(reference_chars)), long, F.xxhash64("id", F.lit(3)).alias("key"))
         .orderBy("long", "key")
         .collect()
     )
