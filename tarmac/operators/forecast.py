@@ -97,12 +97,8 @@ def _period() -> Column:
     return F.struct("period_no", "wind", "temperature", "short_forecast")
 
 
-def match_forecast(requests: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Each request with its forecast period and whether the date matched.
-
-    First period on the flight date for the ZIP code, else the ZIP code's
-    last period (``forecast_matched`` false), else nothing.
-    """
+def chosen_periods(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first period of each ZIP code and day, and the last period of each ZIP code."""
     first_of_day = (
         parsed.groupBy("zip", "forecast_date")
         .agg(F.min_by(_period(), F.col("period_no")).alias("day_period"))
@@ -113,6 +109,20 @@ def match_forecast(requests: DataFrame, parsed: DataFrame) -> DataFrame:
         .agg(F.max_by(_period(), F.col("period_no")).alias("last_period"))
         .withColumnRenamed("zip", "l_zip")
     )
+    return first_of_day, last_of_zip
+
+
+def match_forecast(requests: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Each request with its forecast period and whether the date matched.
+
+    First period on the flight date for the ZIP code, else the ZIP code's
+    last period (``forecast_matched`` false), else nothing.
+    """
+    return match_periods(requests, *chosen_periods(parsed))
+
+
+def match_periods(requests: DataFrame, first_of_day: DataFrame, last_of_zip: DataFrame) -> DataFrame:
+    """:func:`match_forecast` with the periods of :func:`chosen_periods`."""
     reqs = distinct_requests(
         requests, ["request_id", "airport", "zip", "flight_date", "distance"]
     ).withColumn("airport", airport_code("airport"))
@@ -207,5 +217,12 @@ def scoring_rows_for_requests(
     requests: DataFrame, periods: DataFrame, normals: DataFrame
 ) -> DataFrame:
     """Requests -> matched forecast -> precipitation -> scoring rows."""
-    matched = match_forecast(requests, parse_forecast(periods))
+    return scoring_rows(requests, *chosen_periods(parse_forecast(periods)), normals)
+
+
+def scoring_rows(
+    requests: DataFrame, first_of_day: DataFrame, last_of_zip: DataFrame, normals: DataFrame
+) -> DataFrame:
+    """:func:`scoring_rows_for_requests` with the periods of :func:`chosen_periods`."""
+    matched = match_periods(requests, first_of_day, last_of_zip)
     return forecast_features(forecast_precipitation(matched, normals))

@@ -29,6 +29,7 @@ run continuously instead.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -39,6 +40,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac import STUDY_AIRPORTS
 from tarmac.functions.columns import percent, report_label
 from tarmac.operators import clean, forecast, scoring
+from tarmac.session import shared_folder
 from tarmac.sources import schemas, sinks, tables
 
 
@@ -163,12 +165,24 @@ def stream_request_verdicts(
     max_files: int = 4,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append one (request_id, prediction, verdict) row per distinct request."""
+    """Append one (request_id, prediction, verdict) row per distinct request.
+
+    Forecast periods are chosen once, before the first batch: a batch only looks
+    them up, so its cost doesn't grow with the forecasts.
+    """
     requests = request_stream(spark, landing_dir, max_files)
-    rows = forecast.scoring_rows_for_requests(requests, periods, normals)
+    folder = f"{shared_folder(spark)}/tarmac/chosen_periods/{uuid.uuid4().hex}"
+    chosen = []
+    for name, found in zip(("days", "last"), forecast.chosen_periods(forecast.parse_forecast(periods))):
+        sinks.write_parquet(found, f"{folder}/{name}")
+        chosen.append(spark.read.schema(found.schema).parquet(f"{folder}/{name}"))
+    # In one partition, the few normals are listed by airport without a shuffle in every batch.
+    rows = forecast.scoring_rows(requests, *chosen, normals.coalesce(1))
     verdicts = scoring.request_verdicts({"logistic_regression": model}, rows).select(
         "request_id", "prediction", "verdict"
     )
+    # The state has many partitions, which would each add a small file in every batch.
+    verdicts = verdicts.repartition(spark.sparkContext.defaultParallelism)
     writer = (
         verdicts.writeStream.format("parquet")
         .outputMode("append")

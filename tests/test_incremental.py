@@ -90,6 +90,28 @@ def test_stream_verdicts_answer_each_request_once(spark, scratch, sf_small):
     assert Counter(spark_rows(got)) == want
 
 
+def test_a_batch_of_verdicts_leaves_few_files(spark, scratch):
+    landing, sink, ckpt = (fresh(scratch, n) for n in ("landing", "sink", "ckpt"))
+    requests = spark.range(200).selectExpr(
+        "id AS request_id", "'ORD' AS airport", "'60601' AS zip", "DATE'2019-01-02' AS flight_date",
+        "500.0D AS distance", "TIMESTAMP'2019-01-01' AS submitted_at", "TIMESTAMP'2019-01-01' AS received_at",
+    )
+    requests.coalesce(1).write.parquet(landing)
+    periods = spark.sql(
+        "SELECT '60601' AS zip, 1 AS period_no, '2019-01-02T06:00:00-06:00' AS start_time, "
+        "'5 mph' AS wind_speed, 30 AS temperature, 'Snow' AS short_forecast"
+    )
+    normals = spark.sql("SELECT 'ORD' AS airport, 1 AS month, 0.1D AS precip, 0.2D AS snow")
+    train = spark.range(40).selectExpr(
+        "CAST(id % 2 AS double) AS label", *[f"CAST((id * {i + 3}) % 7 AS double) AS {c}" for i, c in enumerate(models.FEATURES)]
+    )
+    model = models.fit(models.LOGISTIC, train)
+    streams.stream_request_verdicts(spark, landing, periods, normals, model, sink, ckpt)
+    got = spark.read.parquet(sink)
+    assert got.where("prediction IS NOT NULL").select("request_id").distinct().count() == got.count() == 200
+    assert len(got.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
 def test_merge_order_and_repeats_do_not_matter(spark, scratch, records, source_files):
     def table_rows(path):
         return Counter(spark_rows(upsert.read_flight_table(spark, path).drop("loaded_at")))
