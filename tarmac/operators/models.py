@@ -62,6 +62,10 @@ ALL_MODELS = (LOGISTIC, SVM, TREE, FOREST)
 
 SEED = 42
 
+# Rows that one task of a training pass holds; some 200 bytes each.
+PART_ROWS = 500_000
+
+_ROW = "_row"
 _VEC = "_features"
 _SCALED = "_scaled"
 _PRED = "_prediction"
@@ -106,6 +110,21 @@ def test_rows(assembled: DataFrame) -> DataFrame:
     return assembled.where(F.col("split") == "test")
 
 
+def in_even_parts(rows: DataFrame) -> DataFrame:
+    """``rows`` in partitions of about ``PART_ROWS`` rows at most; fewer rows stay as they are.
+
+    Stored feature rows are so small that one scan task takes many millions of them.
+    Training passes over its rows again and again, so each pass would have a few
+    huge tasks.  Rows keep their order, on which the forest's samples depend.
+    """
+    parts = -(-rows.count() // PART_ROWS)
+    if parts <= 1:
+        return rows
+    parts = max(parts, rows.sparkSession.sparkContext.defaultParallelism)
+    numbered = rows.withColumn(_ROW, F.monotonically_increasing_id())
+    return numbered.repartition(parts, _ROW).sortWithinPartitions(_ROW).drop(_ROW)
+
+
 def standardize(assembled: DataFrame, feature_cols: Sequence[str] = FEATURES) -> DataFrame:
     """z-scores with the training rows' mean and sample standard deviation.
 

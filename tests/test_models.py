@@ -182,3 +182,14 @@ def test_variant_metrics_add_up(spark, sf_mid):
     pred = queries.logistic_regression_20min(spark, sf_mid)
     assert r["tp"] + r["tn"] + r["fp"] + r["fn"] == pred.count()
     assert r["accuracy_pct"] > 90.0
+
+
+def test_training_rows_are_dealt_out_in_bounded_parts(spark, monkeypatch):
+    rows = spark.range(0, 6000, 1, 1).withColumn("label", F.col("id") % 2)
+    assert m.in_even_parts(rows) is rows
+    monkeypatch.setattr(m, "PART_ROWS", 1000)
+    parts = m.in_even_parts(rows).withColumn("part", F.spark_partition_id())
+    sizes = [r["count"] for r in parts.groupBy("part").count().collect()]
+    assert max(sizes) < 2000
+    assert sorted(r["id"] for r in parts.collect()) == list(range(6000))
+    assert parts.columns == ["id", "label", "part"]
