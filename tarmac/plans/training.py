@@ -109,7 +109,7 @@ def report_and_train(
     """Publish the reports of stored feature rows, train on them and compare the models."""
     rows = m.assemble_features(features)
     train = m.in_even_parts(m.train_rows(rows)).persist(StorageLevel.MEMORY_AND_DISK)
-    test = m.test_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    test = m.in_even_parts(m.test_rows(rows)).persist(StorageLevel.MEMORY_AND_DISK)
     metrics_path = os.path.join(out_dir, "metrics")
     # Reports and models read the same stored features and do not depend on
     # each other, so the reports are published while the models train.
