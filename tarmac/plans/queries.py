@@ -294,7 +294,7 @@ def _model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _fit_and_predict(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     rows = _model_rows(spark, tables_dir)
-    model = models.fit(name, models.train_rows(rows))
+    model = models.fit(name, models.in_even_parts(models.train_rows(rows)))
     if name in models.SAVED_MODELS:
         path = training.model_path(output_dir(spark, tables_dir, "single_models"), name)
         training.save_model(model, path)
@@ -335,7 +335,7 @@ def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _model_rows(spark, tables_dir)
-    model = models.fit(models.LOGISTIC, models.train_rows(rows))
+    model = models.fit(models.LOGISTIC, models.in_even_parts(models.train_rows(rows)))
     return spark.createDataFrame(
         models.coefficients(model), "position int, feature string, coefficient double"
     )
@@ -348,8 +348,8 @@ def rule_confusion_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _model_rows(spark, tables_dir)
-    train = models.train_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    test = models.test_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    train = models.in_even_parts(models.train_rows(rows)).persist(StorageLevel.MEMORY_AND_DISK)
+    test = models.in_even_parts(models.test_rows(rows)).persist(StorageLevel.MEMORY_AND_DISK)
     fitted = training.fit_models(train)
     out = output_dir(spark, tables_dir, "compare_models", "metrics")
     sinks.write_parquet(models.compare(training.test_predictions(fitted, test)), out)
@@ -360,7 +360,8 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _variant_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = models.variant_rows(jobs.shared_features(spark, tables_dir))
-    model = models.fit(models.LOGISTIC, models.train_rows(rows), models.VARIANT_FEATURES)
+    train = models.in_even_parts(models.train_rows(rows))
+    model = models.fit(models.LOGISTIC, train, models.VARIANT_FEATURES)
     return models.score(model, models.test_rows(rows)).select(
         "flight_date", "airport", "label", "prediction"
     )
@@ -376,7 +377,7 @@ def analyze_logistic_20min(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _model_rows(spark, tables_dir)
-    train = models.train_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    train = models.in_even_parts(models.train_rows(rows)).persist(StorageLevel.MEMORY_AND_DISK)
     test = models.test_rows(rows)
     out = output_dir(spark, tables_dir, "roundtrip")
     fitted = training.fit_models(train, models.SAVED_MODELS)
@@ -479,7 +480,7 @@ def request_delay_chance(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = models.assemble_features(
         jobs.shared_features(spark, tables_dir), feature_cols=models.CHANCE_FEATURES
     )
-    train = models.train_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    train = models.in_even_parts(models.train_rows(rows)).persist(StorageLevel.MEMORY_AND_DISK)
     model = models.logistic_pipeline(models.CHANCE_FEATURES, intercept=True).fit(train)
     train.unpersist()
     training.save_models(
