@@ -44,11 +44,9 @@ def ingest_raw_files(spark: SparkSession, tables_dir: str, landing_dir: str) ->
     """
     flights = tables.read_flight_records(spark, tables_dir)
     weather = tables.read_weather_daily(spark, tables_dir)
-    sinks.write_parquet(flights, f"{landing_dir}/flights", partition_by=["source_file"])
-    sinks.write_parquet(
-        weather.withColumn("file_airport", F.col("airport")),
-        f"{landing_dir}/weather",
-        partition_by=["file_airport"],
+    sinks.write_parts(flights, f"{landing_dir}/flights", "source_file")
+    sinks.write_parts(
+        weather.withColumn("file_airport", F.col("airport")), f"{landing_dir}/weather", "file_airport"
     )
     landed_flights = spark.read.parquet(f"{landing_dir}/flights")
     landed_weather = spark.read.parquet(f"{landing_dir}/weather")
@@ -96,7 +94,7 @@ def quarantine_flights(
     """Write every rejected raw row with its reason to ``path``, by reason."""
     records = tables.read_flight_records(spark, tables_dir)
     rejected = clean.with_reject_reason(records, airports).where(F.col("reason").isNotNull())
-    sinks.write_parquet(rejected, path, partition_by=["reason"])
+    sinks.write_parts(rejected, path, "reason")
 
 
 def clean_weather_job(spark: SparkSession, tables_dir: str, out_dir: str) -> None:

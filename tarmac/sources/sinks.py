@@ -11,6 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Pieces that the rows of one folder are dealt out in before Spark joins small ones.
+PIECES = 16
 
 
 def write_parquet(
@@ -30,6 +34,18 @@ def write_parquet(
     w.parquet(path)
 
 
+def write_parts(df: DataFrame, path: str, column: str) -> None:
+    """Save ``df`` in one folder per value of ``column``, replacing what was there.
+
+    A task has to sort its rows by folder before it writes them.  So rows are first
+    dealt out in pieces of bounded size, which also leaves few files in a folder.
+    A value with many rows is split into several pieces.
+    """
+    piece = F.pmod(F.xxhash64(*df.columns), F.lit(PIECES))
+    dealt = df.withColumn("_piece", piece).hint("rebalance", column, "_piece").drop("_piece")
+    write_parquet(dealt, path, partition_by=[column])
+
+
 def publish_table(
     df: DataFrame, name: str, location: str, partition_by: Sequence[str] = ()
 ) -> None:

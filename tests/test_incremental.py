@@ -112,6 +112,26 @@ def test_a_batch_of_verdicts_leaves_few_files(spark, scratch):
     assert len(got.inputFiles()) <= spark.sparkContext.defaultParallelism
 
 
+def test_rows_of_one_folder_are_written_in_bounded_pieces(spark, scratch):
+    path = fresh(scratch, "parts")
+    rows = spark.range(0, 200000, 1, 1).selectExpr("id", "sha2(CAST(id AS string), 256) AS text", "'a' AS file")
+    few = spark.createDataFrame([(-1, "x", "b")], rows.schema)
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k", "spark.sql.shuffle.partitions": "200"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        sinks.write_parts(rows.union(few), path, "file")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    stored = spark.read.parquet(path)
+    pieces = stored.groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in pieces) < 50000
+    assert stored.columns == rows.columns
+    assert Counter(spark_rows(stored)) == Counter(spark_rows(rows.union(few)))
+
+
 def test_merge_order_and_repeats_do_not_matter(spark, scratch, records, source_files):
     def table_rows(path):
         return Counter(spark_rows(upsert.read_flight_table(spark, path).drop("loaded_at")))
