@@ -6,17 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _toward_minimum(links: DataFrame, keep_larger: bool) -> DataFrame:
-    """One star step: re-hang each node's larger (or smaller) neighbours on its smallest one."""
-    if keep_larger:
-        both = links.union(links.select("b", "a"))
-        low = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-        moved = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    else:
-        low = links.groupBy("a").agg(F.min("b").alias("low"))
-        hung = links.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        moved = hung.union(low)
-    return moved.where("a > b").distinct()
+def _is_forest_of_stars(links: DataFrame) -> bool:
+    """Whether every node hangs on one centre, and no centre hangs on anything."""
+    ends = links.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("a").alias("node"), F.lit(True).alias("hangs")),
+                F.struct(F.col("b").alias("node"), F.lit(False).alias("hangs")),
+            )
+        )
+    )
+    roles = ends.groupBy("node").agg(F.count_if("hangs").alias("hangs"), F.count(F.lit(1)).alias("ends"))
+    return roles.where("hangs > 1 or hangs = 1 and ends > 1").isEmpty()
+
+
+def _lowest(links: DataFrame, node: str) -> DataFrame:
+    """The smallest node that each node hangs on."""
+    return links.groupBy(F.col("a").alias(node)).agg(F.min("b").alias("low"))
+
+
+def _toward_minimum(links: DataFrame) -> DataFrame:
+    """Hang nodes on what their centres hang on, then a node and all its centres on the smallest one."""
+    higher = links.join(_lowest(links, "b"), "b", "left").select("a", F.coalesce("low", "b").alias("b"))
+    hung = higher.join(_lowest(higher, "a"), "a").select(
+        F.inline(
+            F.array(
+                F.struct(F.col("a"), F.col("low").alias("b")),
+                F.struct(F.col("b").alias("a"), F.col("low").alias("b")),
+            )
+        )
+    )
+    return hung.where("a > b").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -37,12 +57,7 @@ def components(links: DataFrame) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    while True:
-        # In a forest of stars every node hangs on one centre, and no centre hangs on anything.
-        centres = now.select(F.col("b").alias("a")).distinct()
-        crowded = now.groupBy("a").count().where("count > 1").select("a")
-        if crowded.union(now.select("a").join(centres, "a", "left_semi")).isEmpty():
-            return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                centres.select("a", "a")
-            )
-        now = _toward_minimum(_toward_minimum(now, True), False).checkpoint()
+    while not _is_forest_of_stars(now):
+        now = _toward_minimum(now).checkpoint()
+    centres = now.select("b").distinct()
+    return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(centres.select("b", "b"))

@@ -172,7 +172,7 @@ def _compare_block(words: int, percent: int):
 
 
 def _compared_in_blocks(
-    outside: DataFrame, placed: DataFrame, texts: DataFrame, words: int, percent: int
+    outside: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int
 ) -> DataFrame:
     """Links of documents left outside a group with its members and with each other.
 
@@ -180,10 +180,12 @@ def _compared_in_blocks(
     Both sides are cut into blocks, and every block of one meets every block of the
     other, so a text travels once for each block it meets, not for each text.
     """
+    asked = outside.select("largest").distinct()
     members = (
-        placed.select(F.col("component").alias("largest"), F.col("rep").alias("doc_id"))
-        .distinct()
-        .join(outside.select("largest").distinct(), "largest", "left_semi")
+        groups.where("node != component")
+        .select(F.col("component").alias("largest"), F.col("node").alias("doc_id"))
+        .join(asked, "largest", "left_semi")
+        .union(asked.select("largest", "largest"))  # a group has the id of one of its members
     )
     both = outside.withColumn("asks", F.lit(True)).unionByName(members.withColumn("asks", F.lit(False)))
     blocks = both.groupBy("largest").agg(
@@ -271,16 +273,14 @@ def _groups(texts: DataFrame, words: int, percent: int, bands: int, band_bins: i
         .withColumn("key", F.xxhash64("band", "key"))
         .select("key", "rep", "n_shingles")
     )
-    # A bucket with one member proposes nothing.  The centre differs between buckets.
-    crowded = (
-        members.groupBy("key")
-        .agg(
-            F.count(F.lit(1)).alias("size"),
-            F.min(F.struct(F.xxhash64("rep", F.pmod("key", F.lit(3))), "rep", "n_shingles")).alias("centre"),
-        )
-        .where("size > 1")
+    # A bucket with one member proposes nothing, and most have one: they go before anything else.
+    crowded = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("key")
+    members = members.join(crowded, "key", "left_semi").checkpoint()
+    # The centre differs between buckets.
+    centres = members.groupBy("key").agg(
+        F.min(F.struct(F.xxhash64("rep", F.pmod("key", F.lit(3))), "rep", "n_shingles")).alias("centre")
     )
-    buckets = members.join(crowded, "key").select(
+    buckets = members.join(centres, "key").select(
         "key", "rep", "n_shingles", F.col("centre.rep").alias("centre"),
         F.col("centre.n_shingles").alias("centre_shingles"),
     ).checkpoint()
@@ -331,8 +331,9 @@ def _groups(texts: DataFrame, words: int, percent: int, bands: int, band_bins: i
         .where(shared * 100 >= F.col("n_shingles") * percent)
         .select("largest", F.col("rep").alias("doc_id"))
         .distinct()
+        .checkpoint()
     )
-    late = _compared_in_blocks(outside, placed, texts, words, percent).checkpoint()
+    late = _compared_in_blocks(outside, groups, texts, words, percent).checkpoint()
     if not late.isEmpty():
         groups = components(links.union(late))
 
