@@ -20,12 +20,12 @@ FLIGHT_TABLES = ("weather_daily", "climate_normals", "forecast_periods", "delay_
 def growing(spark, sf_small, scratch, tmp_path):
     """Tables whose flight records are a folder that another file can join."""
     for name in FLIGHT_TABLES:
-        shutil.copy(os.path.join(sf_small, f"{name}.parquet"), tmp_path)
+        shutil.copyfile(os.path.join(sf_small, f"{name}.parquet"), tmp_path / f"{name}.parquet")
     folder = tmp_path / "flight_records.parquet"
     folder.mkdir()
     source = os.path.join(sf_small, "flight_records.parquet")
-    shutil.copy(source, folder / "a.parquet")
-    return str(tmp_path), lambda: shutil.copy(source, folder / "b.parquet")
+    shutil.copyfile(source, folder / "a.parquet")  # the copy is writable even if the source isn't
+    return str(tmp_path), lambda: shutil.copyfile(source, folder / "b.parquet")
 
 
 def test_streams_take_files_that_arrive_later(spark, growing):
